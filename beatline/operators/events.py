@@ -79,17 +79,17 @@ def keyed_events(valid: DataFrame) -> DataFrame:
     return valid.select(*MESSAGE_COLUMNS, "district", "case_number", "date", "primary_type")
 
 
-def event_payload(export: DataFrame) -> DataFrame:
+def event_payload(export: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The eight message fields from an incident export read as text by header
     name: each from its Title Case header, else its upper-case header; an empty
-    field is null."""
+    field is null.  Columns in ``keep`` are carried along first."""
     present = set(export.columns)
     cols = []
     for key in EVENT_KEYS:
         spellings = [h for h in (key.title(), key) if h in present]
         value = first_present(*[F.col(f"`{h}`") for h in spellings]) if spellings else F.lit(None)
         cols.append(value.cast("string").alias(key))
-    return export.select(*cols)
+    return export.select(*(keep or []), *cols)
 
 
 def encode_event(payload: DataFrame) -> F.Column:

@@ -14,7 +14,7 @@ from beatline.operators import events as event_ops
 from beatline.operators import serving
 from beatline.operators import windows
 from beatline.session import configure_session
-from beatline.sources import tables
+from beatline.sources import csv_exports, tables
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,16 @@ def dashboard_live_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.dashboard_live_alerts(alert_documents_job(spark, data_dir))
 
 
+def incident_messages(spark: SparkSession, export_path: str) -> DataFrame:
+    """Feed messages built from an incident CSV export read by header name:
+    ``line`` (1-based, in file order) and ``value`` (the JSON message, one per
+    data line, repeated lines included)."""
+    configure_session(spark)
+    export = csv_exports.with_line_numbers(csv_exports.read_export_by_header(spark, export_path))
+    payload = event_ops.event_payload(export, keep=["line"])
+    return payload.select("line", event_ops.encode_event(payload).alias("value"))
+
+
 def hopping_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events per district in five-minute windows advancing every minute."""
     return windows.hopping_counts(strict_valid_events_job(spark, data_dir))
