@@ -82,3 +82,16 @@ def run_batch_reports(spark: SparkSession, data_dir: str, store: Store) -> DataF
 def batch_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch into a fresh folder below the shared root."""
     return run_batch_reports(spark, data_dir, Store(folder=new_run_dir(spark, "batch_reports")))
+
+
+# DuckDB statement stating the row count of each stored table.
+BATCH_REPORTS_SQL = f"""
+SELECT 'crime_trends' AS table_name, count(*) AS row_count FROM ({trend_ops.CRIME_TRENDS_SQL})
+UNION ALL SELECT 'arrest_rates', count(*) FROM ({arrest_ops.ARREST_RATES_SQL})
+UNION ALL SELECT 'top_10_arrest_rates', count(*) FROM ({arrest_ops.TOP_ARREST_RATES_SQL})
+UNION ALL SELECT 'violence_analysis', count(*) FROM ({violence_ops.VIOLENCE_ANALYSIS_SQL})
+UNION ALL SELECT 'top_violent_communities', count(*) FROM ({violence_ops.TOP_VIOLENT_COMMUNITIES_SQL})
+UNION ALL SELECT 'sex_offender_density', count(*) FROM ({offender_ops.SEX_OFFENDER_DENSITY_SQL})
+UNION ALL SELECT 'hotspots', least(100, count(*)) FROM ({hotspot_ops.LOCATED_INCIDENTS_SQL})
+UNION ALL SELECT 'correlations', count(*) FROM ({corr_ops.CORRELATIONS_SQL})
+"""

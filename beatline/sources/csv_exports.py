@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 from beatline.sources import schemas
 from beatline.sources.tables import with_occurred_at
 
+# Reading: an unquoted empty field is null, a quoted empty field ("") is the
+# empty string, and no white space is trimmed.  The null marker is a control
+# character that cannot occur in an export, so only truly empty fields map to it.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "PERMISSIVE",
-               "quote": '"', "escape": '"'}
+               "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Writing an export: nulls as unquoted empty fields, empty strings as "".
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_positional_csv(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:

@@ -78,3 +78,13 @@ def dataset_row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# DuckDB statement stating the row counts of the five inputs.
+LOAD_DATASETS_SQL = """
+SELECT 'incidents' AS dataset, count(*) AS row_count FROM incidents
+UNION ALL SELECT 'stations', count(*) FROM police_stations
+UNION ALL SELECT 'arrests', count(*) FROM arrest_records
+UNION ALL SELECT 'violence', count(*) FROM violence_victims
+UNION ALL SELECT 'offenders', count(*) FROM offender_registry
+"""
