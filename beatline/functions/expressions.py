@@ -70,5 +70,6 @@ def pearson(x: Column, y: Column) -> Column:
     """
     x, y = x.cast("double"), y.cast("double")
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    r = F.when((F.count(F.lit(1)) >= 2) & (F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0), r)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    defined = (F.count(F.lit(1)) >= 2) & (F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0)
+    # least/greatest skip nulls, so the clamp goes inside the guard.
+    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -48,6 +48,22 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def json_text(value: Column) -> Column:
+    """A variant value as compact JSON text (null when the value is absent)."""
+    return F.to_json(value)
+
+
+# JSON text of numeric zero in any spelling: 0, -0, 0.0, 0e5, 0.00E-3 ...
+_ZERO_NUMBER = r"^-?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
+
+
+def is_truthy_json(text: Column) -> Column:
+    """Python truthiness of a JSON value given as its JSON text: absent, ``null``,
+    ``""``, ``false``, zero, ``[]`` and ``{}`` are false.  Never null."""
+    falsy = text.isNull() | text.isin("null", '""', "false", "[]", "{}") | text.rlike(_ZERO_NUMBER)
+    return ~F.coalesce(falsy, F.lit(True))
+
+
 def is_truthy(value: Column) -> Column:
     """Truthiness of a JSON value as in Python: null, ``""``, ``false``, zero,
     ``[]`` and ``{}`` are false; every other value, including the strings

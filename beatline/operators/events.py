@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions.expressions import first_present
 from beatline.functions.json_fields import (DISTRICT_KEYS, EVENT_KEYS, as_text, decode_event, field,
-                                            is_json_object, is_truthy, snake)
+                                            is_json_object, is_truthy_json, json_text, snake)
 from beatline.session import configure_session
 
 MESSAGE_COLUMNS = ["partition", "offset", "timestamp"]
@@ -34,14 +34,21 @@ def decoded(feed: DataFrame) -> DataFrame:
         .withColumn("_is_object", is_json_object(F.col("_event")))
 
 
-def _all_required_truthy(event: F.Column) -> F.Column:
-    return reduce(lambda a, b: a & b, [is_truthy(field(event, k)) for k in EVENT_KEYS])
+def with_fields(d: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Add each key's value once as a variant column ``{prefix}{i}`` and its JSON
+    text as ``{prefix}{i}_json``.  Separate projections keep every lookup from
+    being repeated inside the truthiness tests."""
+    d = d.select("*", *[field(F.col("_event"), k).alias(f"{prefix}{i}") for i, k in enumerate(keys)])
+    return d.select("*", *[json_text(F.col(f"{prefix}{i}")).alias(f"{prefix}{i}_json")
+                           for i in range(len(keys))])
 
 
 def with_strict_verdict(feed: DataFrame) -> DataFrame:
-    """Decoded feed plus ``_valid`` (strict rule) and ``reason`` for the rejects."""
-    d = decoded(feed)
-    valid = F.col("_is_object") & _all_required_truthy(F.col("_event"))
+    """Decoded feed plus ``_valid`` (strict rule), ``reason`` for the rejects and one
+    variant column ``_f{i}`` per required key."""
+    d = with_fields(decoded(feed), EVENT_KEYS, "_f")
+    truthy = [is_truthy_json(F.col(f"_f{i}_json")) for i in range(len(EVENT_KEYS))]
+    valid = F.col("_is_object") & reduce(lambda a, b: a & b, truthy)
     return d.withColumn("_valid", valid).withColumn(
         "reason", F.when(~F.col("_is_object"), F.lit("parse_error"))
         .when(~F.col("_valid"), F.lit("missing_fields")))
@@ -51,8 +58,8 @@ def strict_valid_events(feed: DataFrame) -> DataFrame:
     """Messages kept by strict validation: partition, offset, timestamp and the
     eight fields as text (strings unchanged, other JSON values as JSON text)."""
     v = with_strict_verdict(feed).where(F.col("_valid"))
-    return v.select(*MESSAGE_COLUMNS, *[as_text(field(F.col("_event"), k)).alias(snake(k))
-                                        for k in EVENT_KEYS])
+    return v.select(*MESSAGE_COLUMNS, *[as_text(F.col(f"_f{i}")).alias(snake(k))
+                                        for i, k in enumerate(EVENT_KEYS)])
 
 
 def rejected_events(feed: DataFrame) -> DataFrame:
@@ -62,16 +69,18 @@ def rejected_events(feed: DataFrame) -> DataFrame:
     return v.select(*MESSAGE_COLUMNS, "value", "reason")
 
 
-def resolve_district(event: F.Column) -> F.Column:
-    """First truthy of ``DISTRICT``, ``District``, ``district`` as text, else ``UNKNOWN``."""
-    candidates = [F.when(is_truthy(field(event, k)), as_text(field(event, k))) for k in DISTRICT_KEYS]
+def resolved_district(prefix: str = "_d") -> F.Column:
+    """First truthy of ``DISTRICT``, ``District``, ``district`` as text, else
+    ``UNKNOWN``; reads the columns ``with_fields`` added for ``DISTRICT_KEYS``."""
+    candidates = [F.when(is_truthy_json(F.col(f"{prefix}{i}_json")), as_text(F.col(f"{prefix}{i}")))
+                  for i in range(len(DISTRICT_KEYS))]
     return F.coalesce(*candidates, F.lit("UNKNOWN"))
 
 
 def lenient_event_districts(feed: DataFrame) -> DataFrame:
     """Every message that is a JSON object, with its resolved district."""
-    d = decoded(feed).where(F.col("_is_object"))
-    return d.select(*MESSAGE_COLUMNS, resolve_district(F.col("_event")).alias("district"))
+    d = with_fields(decoded(feed).where(F.col("_is_object")), DISTRICT_KEYS, "_d")
+    return d.select(*MESSAGE_COLUMNS, resolved_district("_d").alias("district"))
 
 
 def keyed_events(valid: DataFrame) -> DataFrame:
