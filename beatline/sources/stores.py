@@ -98,8 +98,9 @@ def replace_batch_rows(rows: DataFrame, batch_id: int, store: Store, table: str)
     if store.jdbc_url:
         spark = rows.sparkSession
         try:
-            done = spark.read.jdbc(store.jdbc_url, f"(SELECT COUNT(*) AS n FROM {table} "
-                                                   f"WHERE batch_id = {int(batch_id)}) AS done",
+            # Spark creates the column quoted, so it is matched quoted (ANSI quotes).
+            done = spark.read.jdbc(store.jdbc_url, f'(SELECT COUNT(*) AS n FROM {table} '
+                                                   f'WHERE "batch_id" = {int(batch_id)}) done',
                                    properties=store.properties).first()[0] > 0
         except Exception as missing:  # the table does not exist before the first batch
             if "exist" not in str(missing).lower():
