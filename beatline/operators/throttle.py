@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.operators.windows import micros, slotted_with_context
+from beatline.session import shared_root
 
 
 def _first_alerts(times: np.ndarray, start: int, cooldown: int) -> list[int]:
@@ -73,19 +74,27 @@ def _fold_runs(cooldown: int, key: str):
 def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time",
              order: tuple[str, ...] = ("partition", "offset"),
              cooldown: timedelta | int = timedelta(seconds=60),
-             slot_length: timedelta | int = timedelta(hours=1)) -> DataFrame:
+             slot_length: timedelta | int = timedelta(hours=1), materialize: bool = True) -> DataFrame:
     """The breaches that raise an alert, with the input's columns."""
     c = micros(cooldown)
     slot = max(micros(slot_length), c, 1)
     columns = breaches.columns
+    if materialize:
+        # The run split reads the breaches in two branches; materialise them once
+        # in the reliable checkpoint folder instead of recomputing the counts.
+        shared_root(breaches.sparkSession)
+        breaches = breaches.checkpoint(eager=True)
     rows = slotted_with_context(breaches, time, c, slot)
-    earlier = Window.partitionBy(key, "_slot").orderBy("_t").rangeBetween(-c, -1)
-    ties = Window.partitionBy(key, "_slot", "_t").orderBy(*order)
-    starts = rows.withColumn("_start", (F.count(F.lit(1)).over(earlier) == 0)
-                             & (F.row_number().over(ties) == 1)).where(F.col("_own"))
+    in_order = Window.partitionBy(key, "_slot").orderBy("_t", *order)
+    before = Window.partitionBy(key, "_slot").orderBy("_t")
+    # A run starts at a breach with no earlier breach (in order) less than one
+    # cooldown before it: no breach in [t - c, t) and first among equal times.
+    recent = F.count(F.lit(1)).over(before.rangeBetween(-c, -1))
+    earlier_ties = F.row_number().over(in_order) - F.count(F.lit(1)).over(
+        before.rangeBetween(Window.unboundedPreceding, -1))
+    starts = rows.withColumn("_start", (recent == 0) & (earlier_ties == 1)).where(F.col("_own"))
     # Latest run start at or before each breach inside its slot ...
-    running = Window.partitionBy(key, "_slot").orderBy("_t", *order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = starts.withColumn("_local_run", F.max(F.when(F.col("_start"), F.col("_t"))).over(running))
     # ... else the last run start of an earlier slot, from a per-(key, slot) summary.
     per_slot = starts.groupBy(key, "_slot").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last"))

@@ -3,8 +3,10 @@
 Trailing count: for every event, the number of its key's events at or before
 it (in time, then tie-break order) whose time lies in ``[t - window, t]``, both
 ends closed.  Events with equal times count 1, 2, 3 in tie-break order, which a
-plain range frame (3, 3, 3) does not give; the count is therefore the range
-frame over ``[t - window, t - 1us]`` plus the event's rank among equal times.
+plain range frame (3, 3, 3) does not give.  Every event before it in that order
+is either inside the window or older than ``t - window``, so the count is the
+event's row number minus the number of events older than the window: one row
+frame and one range frame over the same sort.
 
 Parallelism must not be capped by the number of keys (a busy district can
 carry a third of all events), so the frame is evaluated per (key, time slot).
@@ -55,11 +57,11 @@ def trailing_counts(events: DataFrame, key: str = "district", time: str = "times
     w = micros(window)
     slot = max(micros(slot_length), w, 1)
     rows = slotted_with_context(events, time, w, slot)
-    ties = Window.partitionBy(key, "_slot", "_t").orderBy(*order)
-    earlier = Window.partitionBy(key, "_slot").orderBy("_t").rangeBetween(-w, -1)
-    counted = rows.withColumn("_tie", F.row_number().over(ties)) \
-        .withColumn(out, (F.count(F.lit(1)).over(earlier) + F.col("_tie")).cast("bigint"))
-    return counted.where(F.col("_own")).drop("_t", "_slot", "_own", "_tie")
+    in_order = Window.partitionBy(key, "_slot").orderBy("_t", *order)
+    too_old = Window.partitionBy(key, "_slot").orderBy("_t").rangeBetween(Window.unboundedPreceding, -w - 1)
+    counted = rows.withColumn("_rn", F.row_number().over(in_order)) \
+        .withColumn(out, (F.col("_rn") - F.count(F.lit(1)).over(too_old)).cast("bigint"))
+    return counted.where(F.col("_own")).drop("_t", "_slot", "_own", "_rn")
 
 
 def hopping_counts(events: DataFrame, key: str = "district", time: str = "timestamp",
