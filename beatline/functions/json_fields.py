@@ -53,29 +53,12 @@ def json_text(value: Column) -> Column:
     return F.to_json(value)
 
 
-# JSON text of numeric zero in any spelling: 0, -0, 0.0, 0e5, 0.00E-3 ...
-_ZERO_NUMBER = r"^-?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
+# JSON texts of falsy values: null, "", false, [], {} and numeric zero in any
+# spelling (0, -0, 0.0, 0e5, 0.00E-3 ...).
+_FALSY_JSON = r'^(null|""|false|\[\]|\{\}|-?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?)$'
 
 
 def is_truthy_json(text: Column) -> Column:
-    """Python truthiness of a JSON value given as its JSON text: absent, ``null``,
-    ``""``, ``false``, zero, ``[]`` and ``{}`` are false.  Never null."""
-    falsy = text.isNull() | text.isin("null", '""', "false", "[]", "{}") | text.rlike(_ZERO_NUMBER)
-    return ~F.coalesce(falsy, F.lit(True))
-
-
-def is_truthy(value: Column) -> Column:
-    """Truthiness of a JSON value as in Python: null, ``""``, ``false``, zero,
-    ``[]`` and ``{}`` are false; every other value, including the strings
-    ``"false"``, ``"0"`` and ``" "``, is true.  Never null."""
-    kind = F.schema_of_variant(value)
-    text = as_text(value)
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-        "DECIMAL")
-    falsy = (value.isNull() | (kind == "VOID")
-             | ((kind == "STRING") & (text == ""))
-             | ((kind == "BOOLEAN") & (text == "false"))
-             | (numeric & (F.try_variant_get(value, "$", "double") == 0))
-             | (kind.startswith("ARRAY") & (text == "[]"))
-             | (kind == "OBJECT<>"))
-    return ~F.coalesce(falsy, F.lit(True))
+    """Python truthiness of a JSON value given as its compact JSON text; an absent
+    value (null text) is false.  One regular expression, so the text is read once."""
+    return F.coalesce(~text.rlike(_FALSY_JSON), F.lit(False))

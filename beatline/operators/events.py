@@ -28,16 +28,21 @@ MESSAGE_COLUMNS = ["partition", "offset", "timestamp"]
 
 
 def decoded(feed: DataFrame) -> DataFrame:
-    """The feed with ``_event`` (the message as a variant) and ``_is_object``."""
+    """The feed with ``_event`` (the message as a variant) and ``_is_object``.
+
+    Each message is parsed exactly once.  The parse is emitted through a
+    one-element ``explode`` (a generator), which the optimiser does not inline
+    into the later projections and filters the way it inlines a plain column;
+    otherwise every field lookup and the validity filter would parse again.
+    """
     configure_session(feed.sparkSession)
-    return feed.withColumn("_event", decode_event(F.col("value"))) \
-        .withColumn("_is_object", is_json_object(F.col("_event")))
+    parsed = feed.select("*", F.explode(F.array(decode_event(F.col("value")))).alias("_event"))
+    return parsed.withColumn("_is_object", is_json_object(F.col("_event")))
 
 
 def with_fields(d: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Add each key's value once as a variant column ``{prefix}{i}`` and its JSON
-    text as ``{prefix}{i}_json``.  Separate projections keep every lookup from
-    being repeated inside the truthiness tests."""
+    """Add each key's value as a variant column ``{prefix}{i}`` and its compact
+    JSON text as ``{prefix}{i}_json`` (each referenced once by the truthiness test)."""
     d = d.select("*", *[field(F.col("_event"), k).alias(f"{prefix}{i}") for i, k in enumerate(keys)])
     return d.select("*", *[json_text(F.col(f"{prefix}{i}")).alias(f"{prefix}{i}_json")
                            for i in range(len(keys))])
