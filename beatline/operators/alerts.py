@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from beatline.functions.expressions import iso_timestamp
 from beatline.operators.events import lenient_event_districts, strict_valid_events
 from beatline.operators.throttle import throttle
-from beatline.operators.windows import trailing_counts
+from beatline.operators.windows import trailing_counts, trailing_counts_by_rank
 
 # Defaults of the alert rule.
 WINDOW = timedelta(minutes=5)
@@ -27,10 +27,16 @@ COOLDOWN = timedelta(seconds=60)
 SEVERITY = "HIGH"
 
 
-def district_trailing_counts(events: DataFrame, window=WINDOW) -> DataFrame:
-    """partition, offset, district, event_time, window_count for every event."""
-    counted = trailing_counts(events.select("partition", "offset", "district", "timestamp"),
-                              key="district", time="timestamp", window=window)
+def district_trailing_counts(events: DataFrame, window=WINDOW, method: str = "ranks") -> DataFrame:
+    """partition, offset, district, event_time, window_count for every event.
+
+    ``method`` ``ranks`` holds no district or hour in one task; ``slots`` is
+    cheaper when no district-hour is large (see ``windows``)."""
+    narrow = events.select("partition", "offset", "district", "timestamp")
+    if method == "ranks":
+        counted = trailing_counts_by_rank(narrow, key="district", time="timestamp", window=window)
+    else:
+        counted = trailing_counts(narrow, key="district", time="timestamp", window=window)
     return counted.select("partition", "offset", "district", F.col("timestamp").alias("event_time"),
                           "window_count")
 
@@ -50,10 +56,10 @@ def alert_records(alerts: DataFrame, severity: str = SEVERITY) -> DataFrame:
 
 
 def district_alerts(events: DataFrame, window=WINDOW, threshold: int = THRESHOLD,
-                    cooldown=COOLDOWN) -> DataFrame:
+                    cooldown=COOLDOWN, method: str = "ranks") -> DataFrame:
     """Alerts over events that carry partition, offset, timestamp and district."""
-    breaches = threshold_breaches(district_trailing_counts(events, window), threshold)
-    fired = throttle(breaches, key="district", time="event_time", cooldown=cooldown)
+    breaches = threshold_breaches(district_trailing_counts(events, window, method), threshold)
+    fired = throttle(breaches, key="district", time="event_time", cooldown=cooldown, method=method)
     return alert_records(fired)
 
 

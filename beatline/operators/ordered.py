@@ -1,0 +1,87 @@
+"""Running totals per key along a global order, without grouping by key.
+
+A window ``partitionBy(key).orderBy(...)`` puts each key in one task, and a
+key can carry a third of all rows.  ``keyed_prefix`` computes the same running
+count and running maximum with a range-partitioned sort instead:
+
+1. rows are range-partitioned on (key, order...); the bounds come from a
+   sample, so one key spreads over as many partitions as its share needs;
+2. a vectorised Pandas step walks each sorted partition once and keeps the
+   running count and maximum of the row's key inside the partition;
+3. a table with one row per (partition, key) holds each partition's totals;
+   a running sum / max over it (partitions in order, per key) gives what the
+   earlier partitions contribute, and a join adds it to every row.
+
+No step holds more than one balanced partition, and the per-partition table
+has at most partitions x keys-per-partition rows.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+_NULL_KEY = "\u0000null"
+_NO_MAX = np.iinfo(np.int64).min
+
+
+def _scan_partition(key: str):
+    """mapInPandas step: per-key running count of ``_inc`` and running max of ``_val``.
+
+    Rows arrive sorted by key, so each key is one contiguous slice of a batch;
+    the running values of the last key carry over to the next batch.
+    """
+    def step(batches):
+        pid = TaskContext.get().partitionId()
+        last_key, carry_n, carry_m = None, 0, _NO_MAX
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key].astype(object).where(pdf[key].notna(), _NULL_KEY)
+            starts = (keys != keys.shift()).to_numpy()
+            starts[0] = keys.iloc[0] != last_key
+            inc = pdf["_inc"].to_numpy(dtype=np.int64)
+            vals = pdf["_val"].fillna(_NO_MAX).to_numpy(dtype=np.int64)
+            count = np.empty(len(pdf), dtype=np.int64)
+            running = np.empty(len(pdf), dtype=np.int64)
+            edges = list(np.flatnonzero(starts))
+            if not edges or edges[0] != 0:
+                edges.insert(0, 0)
+            edges.append(len(pdf))
+            for a, b in zip(edges[:-1], edges[1:]):
+                go_on = a == 0 and not starts[0]
+                count[a:b] = np.cumsum(inc[a:b]) + (carry_n if go_on else 0)
+                running[a:b] = np.maximum.accumulate(
+                    np.maximum(vals[a:b], carry_m) if go_on else vals[a:b])
+            carry_n, carry_m, last_key = int(count[-1]), int(running[-1]), keys.iloc[-1]
+            yield pdf.assign(_pid=np.int32(pid), _count=count,
+                             _max=pd.arrays.IntegerArray(running, running == _NO_MAX))
+    return step
+
+
+def keyed_prefix(rows: DataFrame, key: str, order: list[str], increment: str, value: str,
+                 partitions: int | None = None) -> DataFrame:
+    """``rows`` plus ``_count`` (running sum of ``increment`` up to and including the
+    row, per key, in ``order``) and ``_max`` (running max of ``value``, null if none).
+
+    ``increment`` is a 0/1 integer column, ``value`` a nullable long column.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prepared = rows.withColumn("_inc", F.col(increment).cast("long")).withColumn("_val", F.col(value).cast("long"))
+    ranged = prepared.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    schema = StructType(ranged.schema.fields + [StructField("_pid", IntegerType()),
+                                                StructField("_count", LongType()),
+                                                StructField("_max", LongType())])
+    local = ranged.mapInPandas(_scan_partition(key), schema)
+    totals = local.groupBy("_pid", key).agg(F.sum("_inc").alias("_n"), F.max("_val").alias("_m"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_pid", key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+                            F.max("_m").over(earlier).alias("_m_before"))
+    out = local.join(carried, ["_pid", key], "left")
+    return out.withColumn("_count", F.col("_count") + F.col("_n_before")) \
+        .withColumn("_max", F.greatest("_max", "_m_before")) \
+        .drop("_pid", "_inc", "_val", "_n_before", "_m_before")

@@ -9,10 +9,11 @@ Batch evaluation splits the fold into independent runs.  A breach that comes
 at least one cooldown after the previous breach of its key always fires (the
 last alert can be no later than that previous breach), so it starts a run
 whose outcome does not depend on anything before it.  Runs are found with
-slot-local window frames (as in ``windows``), spread over tasks by (key, run),
-and each run is folded in time order by a vectorised Pandas step that streams
-through its sorted partition, jumping from alert to alert with a binary
-search instead of visiting every breach.
+keyed prefix scans (``ordered``; or slot-local windows), spread over tasks by
+(key, run), and each run is folded in time order by a vectorised Pandas step
+that streams through its sorted partition, jumping from alert to alert with a
+binary search instead of visiting every breach.  A run is sequential by
+nature: a key that breaches without any pause of one cooldown stays one run.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.operators.windows import micros, slotted_with_context
+from beatline.operators.ordered import keyed_prefix
+from beatline.operators.windows import micros, slotted_with_context, trailing_counts_by_rank
 from beatline.session import shared_root
 
 
@@ -71,40 +73,69 @@ def _fold_runs(cooldown: int, key: str):
     return fold
 
 
-def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time",
-             order: tuple[str, ...] = ("partition", "offset"),
-             cooldown: timedelta | int = timedelta(seconds=60),
-             slot_length: timedelta | int = timedelta(hours=1), materialize: bool = True) -> DataFrame:
-    """The breaches that raise an alert, with the input's columns."""
-    c = micros(cooldown)
-    slot = max(micros(slot_length), c, 1)
+def _runs_by_slots(breaches: DataFrame, key: str, time: str, order: tuple[str, ...], c: int,
+                   slot: int) -> DataFrame:
+    """Run of each breach from slot-local windows plus a per-(key, slot) carry table."""
     columns = breaches.columns
-    if materialize:
-        # The run split reads the breaches in two branches; materialise them once
-        # in the reliable checkpoint folder instead of recomputing the counts.
-        shared_root(breaches.sparkSession)
-        breaches = breaches.checkpoint(eager=True)
     rows = slotted_with_context(breaches, time, c, slot)
     in_order = Window.partitionBy(key, "_slot").orderBy("_t", *order)
     before = Window.partitionBy(key, "_slot").orderBy("_t")
-    # A run starts at a breach with no earlier breach (in order) less than one
-    # cooldown before it: no breach in [t - c, t) and first among equal times.
     recent = F.count(F.lit(1)).over(before.rangeBetween(-c, -1))
     earlier_ties = F.row_number().over(in_order) - F.count(F.lit(1)).over(
         before.rangeBetween(Window.unboundedPreceding, -1))
     starts = rows.withColumn("_start", (recent == 0) & (earlier_ties == 1)).where(F.col("_own"))
-    # Latest run start at or before each breach inside its slot ...
     running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = starts.withColumn("_local_run", F.max(F.when(F.col("_start"), F.col("_t"))).over(running))
-    # ... else the last run start of an earlier slot, from a per-(key, slot) summary.
     per_slot = starts.groupBy(key, "_slot").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last"))
     carried = per_slot.withColumn("_carried", F.last("_last", ignorenulls=True).over(
         Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1))) \
         .select(key, "_slot", "_carried")
-    runs = local.join(carried, [key, "_slot"], "left") \
-        .withColumn("_run", F.coalesce("_local_run", "_carried")) \
-        .select(*columns, "_t", "_run")
+    return local.join(carried, [key, "_slot"], "left") \
+        .withColumn("_run", F.coalesce("_local_run", "_carried")).select(*columns, "_t", "_run")
+
+
+def _runs_by_rank(breaches: DataFrame, key: str, time: str, order: tuple[str, ...], c: int) -> DataFrame:
+    """Run of each breach with keyed prefix scans only (no key or slot in one task).
+
+    A breach starts a run when it is the only breach of its key in
+    ``[t - (cooldown - 1us), t]`` up to itself; its run is the latest start at
+    or before it, a running maximum along the key's order.
+    """
+    columns = breaches.columns
+    recent = trailing_counts_by_rank(breaches, key, time, order, window=timedelta(microseconds=c - 1),
+                                     out="_recent")
+    flagged = recent.withColumn("_t", F.unix_micros(F.col(time))) \
+        .withColumn("_start_t", F.when(F.col("_recent") == 1, F.col("_t"))) \
+        .withColumn("_none", F.lit(0))
+    scanned = keyed_prefix(flagged, key, ["_t", *order], increment="_none", value="_start_t")
+    return scanned.select(*columns, "_t", F.col("_max").alias("_run"))
+
+
+def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time",
+             order: tuple[str, ...] = ("partition", "offset"),
+             cooldown: timedelta | int = timedelta(seconds=60), method: str = "ranks",
+             slot_length: timedelta | int = timedelta(hours=1), materialize: bool = True) -> DataFrame:
+    """The breaches that raise an alert, with the input's columns.
+
+    ``method`` chooses how runs are found: ``ranks`` (keyed prefix scans, safe
+    when one key or one hour holds a large share of the breaches) or ``slots``
+    (windows per key and ``slot_length``, cheaper on evenly spread data).
+    """
+    c = micros(cooldown)
+    columns = breaches.columns
+    if c <= 0:
+        return breaches
+    if materialize:
+        # Runs are found in several passes over the breaches; materialise them
+        # once in the reliable checkpoint folder instead of recomputing the counts.
+        shared_root(breaches.sparkSession)
+        breaches = breaches.checkpoint(eager=True)
+    if method == "ranks":
+        runs = _runs_by_rank(breaches, key, time, order, c)
+    elif method == "slots":
+        runs = _runs_by_slots(breaches, key, time, order, c, max(micros(slot_length), c, 1))
+    else:
+        raise ValueError("method must be 'ranks' or 'slots'")
     ordered = runs.repartition(key, "_run").sortWithinPartitions(key, "_run", "_t", *order)
     fired = ordered.mapInPandas(_fold_runs(c, key), ordered.schema)
     return fired.select(*columns)
-

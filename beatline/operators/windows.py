@@ -23,6 +23,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.operators.ordered import keyed_prefix
+
 
 def micros(span: timedelta | int | float) -> int:
     """A duration as whole microseconds (numbers are seconds)."""
@@ -64,6 +66,41 @@ def trailing_counts(events: DataFrame, key: str = "district", time: str = "times
     return counted.where(F.col("_own")).drop("_t", "_slot", "_own", "_rn")
 
 
+def trailing_counts_by_rank(events: DataFrame, key: str = "district", time: str = "timestamp",
+                            order: tuple[str, ...] = ("partition", "offset"),
+                            window: timedelta | int = timedelta(minutes=5),
+                            partitions: int | None = None, out: str = "window_count") -> DataFrame:
+    """Trailing counts with no group larger than a balanced partition.
+
+    count(e) = position of e in its key's (time, order) sequence minus the
+    number of the key's events older than ``t - window``.  Each event also
+    emits a probe at ``t - window`` that sorts before any event of that time;
+    a keyed prefix count (``ordered.keyed_prefix``: a range-partitioned sort,
+    so one key or one busy hour still splits evenly) gives the event its
+    position and the probe the number of older events, and an aggregation on
+    the unique event ids pairs them.  Costs a sampling pass and one more
+    shuffle than ``trailing_counts``, and holds no key or slot in one task.
+    """
+    w = micros(window)
+    payload = events.columns
+    t = F.unix_micros(F.col(time))
+    row = F.struct(*payload)
+    as_event = F.struct(t.alias("_t"), F.lit(1).alias("_kind"), row.alias("_row"))
+    as_probe = F.struct((t - F.lit(w)).alias("_t"), F.lit(0).alias("_kind"),
+                        F.lit(None).cast(events.select(row.alias("r")).schema["r"].dataType).alias("_row"))
+    # One scan: every event yields itself and its probe.
+    both = events.select(key, *order, F.explode(F.array(as_event, as_probe)).alias("_x")) \
+        .select(key, *order, "_x._t", "_x._kind", "_x._row")
+    scanned = keyed_prefix(both, key, ["_t", "_kind", *order], increment="_kind", value="_kind",
+                           partitions=partitions)
+    paired = scanned.groupBy(key, *order).agg(
+        F.max("_row").alias("_row"),
+        F.max(F.when(F.col("_kind") == 1, F.col("_count"))).alias("_through"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_count"))).alias("_older"))
+    return paired.select(*[F.col(f"_row.`{c}`").alias(c) for c in payload],
+                         (F.col("_through") - F.col("_older")).cast("bigint").alias(out))
+
+
 def hopping_counts(events: DataFrame, key: str = "district", time: str = "timestamp",
                    size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Events per (key, window) for windows ``[s, s + size)`` starting on every

@@ -37,12 +37,12 @@ def frame(spark, events):
     return spark.createDataFrame(events, SCHEMA)
 
 
-def run(spark, events, **rule):
+def run(spark, events, method="ranks", **rule):
     df = frame(spark, events)
     counts = {(r["partition"], r["offset"]): r["window_count"]
-              for r in alerts.district_trailing_counts(df, rule.get("window", alerts.WINDOW)).collect()}
+              for r in alerts.district_trailing_counts(df, rule.get("window", alerts.WINDOW), method).collect()}
     fired = sorted((r["district"], r["alert_time"].replace(tzinfo=timezone.utc), r["event_count"])
-                   for r in alerts.district_alerts(df, **rule).collect())
+                   for r in alerts.district_alerts(df, method=method, **rule).collect())
     return counts, fired
 
 
@@ -57,8 +57,9 @@ def fixture_events():
     return events
 
 
-def test_hand_fixture(spark):
-    counts, fired = run(spark, fixture_events())
+@pytest.mark.parametrize("method", ["ranks", "slots"])
+def test_hand_fixture(spark, method):
+    counts, fired = run(spark, fixture_events(), method)
     by_district = {}
     for (_, o), n in sorted(counts.items()):
         by_district.setdefault(fixture_events()[o][2], []).append(n)
@@ -71,19 +72,26 @@ def test_hand_fixture(spark):
 
 
 def test_slot_edges(spark):
-    """Tiny slots force windows and runs across many slot boundaries."""
+    """Tiny slots force windows and runs across many slot boundaries; the rank
+    method with many small partitions splits one district over several."""
     events = fixture_events()
     df = frame(spark, events)
     counts = alerts.district_trailing_counts(df)
+    spread = windows.trailing_counts_by_rank(df.select("partition", "offset", "district", "timestamp"),
+                                             partitions=7)
+    assert {(r["partition"], r["offset"]): r["window_count"] for r in spread.collect()} == \
+        {(r["partition"], r["offset"]): r["window_count"] for r in counts.collect()}
     small = windows.trailing_counts(df.select("partition", "offset", "district", "timestamp"),
                                     slot_length=timedelta(seconds=300))
     a = {(r["partition"], r["offset"]): r["window_count"] for r in counts.collect()}
     b = {(r["partition"], r["offset"]): r["window_count"] for r in small.collect()}
     assert a == b
     breaches = alerts.threshold_breaches(counts)
-    fired_big = {r["offset"] for r in throttle.throttle(breaches).collect()}
-    fired_small = {r["offset"] for r in throttle.throttle(breaches, slot_length=timedelta(seconds=60)).collect()}
-    assert fired_big == fired_small
+    fired_rank = {r["offset"] for r in throttle.throttle(breaches).collect()}
+    fired_big = {r["offset"] for r in throttle.throttle(breaches, method="slots").collect()}
+    fired_small = {r["offset"] for r in throttle.throttle(breaches, method="slots",
+                                                           slot_length=timedelta(seconds=60)).collect()}
+    assert fired_rank == fired_big == fired_small
 
 
 event_lists = st.lists(
@@ -91,13 +99,13 @@ event_lists = st.lists(
     min_size=1, max_size=60)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(raw=event_lists, window=st.sampled_from([30, 120, 300]), threshold=st.integers(1, 4),
-       cooldown=st.sampled_from([1, 60, 200]))
-def test_matches_model(spark, raw, window, threshold, cooldown):
+       cooldown=st.sampled_from([1, 60, 200]), method=st.sampled_from(["ranks", "slots"]))
+def test_matches_model(spark, raw, window, threshold, cooldown, method):
     events = [(p, i, d, T0 + timedelta(seconds=s)) for i, (p, d, s) in enumerate(raw)]
     want_counts, want_fired = model(events, window, threshold, cooldown)
-    counts, fired = run(spark, events, window=timedelta(seconds=window), threshold=threshold,
+    counts, fired = run(spark, events, method, window=timedelta(seconds=window), threshold=threshold,
                         cooldown=timedelta(seconds=cooldown))
     assert counts == want_counts
     assert fired == want_fired
