@@ -142,3 +142,15 @@ def test_runs_on_real_feed(spark, rule):
     from .conftest import data_dir
     feed = tables.read_feed(spark, data_dir("sf0.001"))
     assert alerts.strict_alerts(feed, **rule).count() >= 0
+
+
+def test_one_hot_key_spreads_over_partitions(spark):
+    """A single district holding every row still splits over many partitions."""
+    from beatline.operators.ordered import keyed_prefix
+    rows = spark.range(0, 4000).select(F.lit("1").alias("district"), F.col("id").alias("t"),
+                                       F.lit(1).alias("inc"), F.col("id").alias("v"))
+    ranged = rows.repartitionByRange(8, "district", "t")
+    assert ranged.select(F.spark_partition_id()).distinct().count() > 1
+    scanned = keyed_prefix(rows, "district", ["t"], increment="inc", value="v", partitions=8)
+    got = scanned.select("t", "_count", "_max").collect()
+    assert all(r["_count"] == r["t"] + 1 and r["_max"] == r["t"] for r in got)

@@ -157,3 +157,20 @@ def test_arrival_clock_and_counters(spark, scratch):
     replay(spark, f"{scratch}/again", start_arrival, rows, marker=False)
     got = stores.read_alert_rows(spark, arrival)
     assert got.where(F.col("event_count") <= RULE["threshold"]).count() == 0
+
+
+def test_hopping_stream_equals_batch(spark, scratch):
+    from beatline.operators import events, windows
+    rows = feed_rows()
+    out = f"{scratch}/hopping"
+
+    def start(messages, root):
+        counts = alert_stream.hopping_count_stream(messages, lateness="30 seconds")
+        return counts.writeStream.format("parquet").option("path", out) \
+            .option("checkpointLocation", f"{root}/hop_checkpoint").outputMode("append") \
+            .trigger(availableNow=True).start()
+    replay(spark, scratch, start, rows)
+    streamed = spark.read.parquet(out)
+    batch = windows.hopping_counts(events.strict_valid_events(spark.createDataFrame(rows, schemas.FEED)))
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
