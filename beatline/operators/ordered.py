@@ -70,9 +70,11 @@ def keyed_prefix(rows: DataFrame, key: str, order: list[str], increment: str, va
 
     ``increment`` is a 0/1 integer column, ``value`` a nullable long column.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = rows.withColumn("_inc", F.col(increment).cast("long")).withColumn("_val", F.col(value).cast("long"))
-    ranged = prepared.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    # Without a fixed count, adaptive execution merges small neighbouring ranges,
+    # which keeps the global order (partition i still precedes partition i + 1).
+    ranged = (prepared.repartitionByRange(partitions, key, *order) if partitions
+              else prepared.repartitionByRange(key, *order)).sortWithinPartitions(key, *order)
     schema = StructType(ranged.schema.fields + [StructField("_pid", IntegerType()),
                                                 StructField("_count", LongType()),
                                                 StructField("_max", LongType())])
