@@ -39,21 +39,24 @@ def located_incidents(incidents: DataFrame) -> DataFrame:
         .select("id", "latitude", "longitude")
 
 
-def fit_centres(located: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 20,
-                tol: float = 1e-4) -> list[tuple[float, float]]:
-    """Fit k-means and return the centres sorted by (latitude, longitude).
-
-    Only the ``k`` centres reach the driver; the fit itself is distributed.
-    """
+def fit_input(located: DataFrame) -> DataFrame:
+    """Located points partitioned by content into a count that depends only on the
+    data, sorted within partitions, with a ``features`` vector column."""
     rows = located.count()
-    if rows == 0:
-        return []
     parts = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
     stable = located.select("id", "latitude", "longitude") \
         .repartition(parts, "id", "latitude", "longitude") \
         .sortWithinPartitions("id", "latitude", "longitude")
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(stable)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
+    return VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(stable)
+
+
+def fit_centres(points: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 20,
+                tol: float = 1e-4) -> list[tuple[float, float]]:
+    """Fit MLlib k-means on ``fit_input`` rows and return the centres sorted by
+    (latitude, longitude).  Only the ``k`` centres reach the driver."""
+    if points.isEmpty():
+        return []
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(points)
     return sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
 
 
@@ -96,8 +99,14 @@ def assign_hotspots(located: DataFrame, centres: list[tuple[float, float]]) -> D
 def hotspot_clusters(incidents: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 20,
                      tol: float = 1e-4) -> DataFrame:
     """id, latitude, longitude, cluster_id for every located incident row."""
-    located = located_incidents(incidents).persist()
-    centres = refine_centres(located, fit_centres(located, k, seed, max_iter, tol))
+    located = located_incidents(incidents)
+    # One cached copy serves the fit and the refinement rounds (MLlib does not
+    # cache an input that is already cached); the labels come from a fresh pass.
+    points = fit_input(located).persist()
+    try:
+        centres = refine_centres(points, fit_centres(points, k, seed, max_iter, tol))
+    finally:
+        points.unpersist()
     return assign_hotspots(located, centres)
 
 
