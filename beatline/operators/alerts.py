@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.expressions import iso_timestamp
-from beatline.operators.events import lenient_event_districts, strict_valid_events
+from beatline.operators.events import decoded, lenient_event_districts, strict_valid_events
 from beatline.operators.throttle import throttle
 from beatline.operators.windows import trailing_counts, trailing_counts_by_rank
 
@@ -86,3 +86,16 @@ def alert_table_rows(alerts: DataFrame) -> DataFrame:
     """Alerts as stored in the relational table."""
     return alerts.select("district", "alert_time", "event_count", "threshold",
                          F.col("severity").alias("alert_severity_level"))
+
+
+def message_counts(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD,
+                   cooldown=COOLDOWN) -> DataFrame:
+    """Batch form of the lenient stream's counters: one row with messages
+    received, messages that are JSON objects, and lenient alerts raised."""
+    messages = decoded(feed).select(F.lit(1).alias("_r"), F.col("_is_object").cast("int").alias("_p"),
+                                    F.lit(0).alias("_a"))
+    raised = district_alerts(lenient_event_districts(feed), window, threshold, cooldown) \
+        .select(F.lit(0).alias("_r"), F.lit(0).alias("_p"), F.lit(1).alias("_a"))
+    return messages.unionByName(raised).agg(F.sum("_r").cast("bigint").alias("received"),
+                                            F.sum("_p").cast("bigint").alias("parsed"),
+                                            F.sum("_a").cast("bigint").alias("alerted"))

@@ -174,3 +174,16 @@ def test_hopping_stream_equals_batch(spark, scratch):
     batch = windows.hopping_counts(events.strict_valid_events(spark.createDataFrame(rows, schemas.FEED)))
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_batch_counters_match_stream_totals(spark, scratch):
+    rows = feed_rows()
+    store = stores.Store(folder=f"{scratch}/stores")
+
+    def start(messages, root):
+        return alert_stream.start_alert_query(messages, store, f"{root}/checkpoint", validation="lenient",
+                                              observe_counts=True, end_topic=END, **RULE)
+    totals = alert_stream.stream_totals(replay(spark, scratch, start, rows))
+    batch = alerts.message_counts(spark.createDataFrame(rows, schemas.FEED), **RULE).first()
+    assert (batch["received"], batch["parsed"], batch["alerted"]) == (
+        totals["received"], totals["parsed"], totals["alerted"])
