@@ -103,7 +103,7 @@ def _runs_by_rank(breaches: DataFrame, key: str, time: str, order: tuple[str, ..
     """
     columns = breaches.columns
     recent = trailing_counts_by_rank(breaches, key, time, order, window=timedelta(microseconds=c - 1),
-                                     out="_recent")
+                                     out="_recent", materialize=False)
     flagged = recent.withColumn("_t", F.unix_micros(F.col(time))) \
         .withColumn("_start_t", F.when(F.col("_recent") == 1, F.col("_t"))) \
         .withColumn("_none", F.lit(0))

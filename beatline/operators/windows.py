@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.operators.ordered import keyed_prefix
+from beatline.session import shared_root
 
 
 def micros(span: timedelta | int | float) -> int:
@@ -69,7 +70,8 @@ def trailing_counts(events: DataFrame, key: str = "district", time: str = "times
 def trailing_counts_by_rank(events: DataFrame, key: str = "district", time: str = "timestamp",
                             order: tuple[str, ...] = ("partition", "offset"),
                             window: timedelta | int = timedelta(minutes=5),
-                            partitions: int | None = None, out: str = "window_count") -> DataFrame:
+                            partitions: int | None = None, out: str = "window_count",
+                            materialize: bool = True) -> DataFrame:
     """Trailing counts with no group larger than a balanced partition.
 
     count(e) = position of e in its key's (time, order) sequence minus the
@@ -83,6 +85,12 @@ def trailing_counts_by_rank(events: DataFrame, key: str = "district", time: str
     """
     w = micros(window)
     payload = events.columns
+    if materialize:
+        # The range bounds come from a sampling pass; materialise the (narrow)
+        # events once in the reliable checkpoint folder so that pass and the
+        # sort read them instead of recomputing everything upstream twice.
+        shared_root(events.sparkSession)
+        events = events.checkpoint(eager=True)
     t = F.unix_micros(F.col(time))
     row = F.struct(*payload)
     as_event = F.struct(t.alias("_t"), F.lit(1).alias("_kind"), row.alias("_row"))
