@@ -107,7 +107,10 @@ def _runs_by_rank(breaches: DataFrame, key: str, time: str, order: tuple[str, ..
     flagged = recent.withColumn("_t", F.unix_micros(F.col(time))) \
         .withColumn("_start_t", F.when(F.col("_recent") == 1, F.col("_t"))) \
         .withColumn("_none", F.lit(0))
-    scanned = keyed_prefix(flagged, key, ["_t", *order], increment="_none", value="_start_t")
+    # The second scan samples its input for range bounds; read the first scan's
+    # result from the checkpoint folder instead of running that scan again.
+    scanned = keyed_prefix(flagged.checkpoint(eager=True), key, ["_t", *order], increment="_none",
+                           value="_start_t")
     return scanned.select(*columns, "_t", F.col("_max").alias("_run"))
 
 
