@@ -33,7 +33,7 @@ def district_trailing_counts(events: DataFrame, window=WINDOW, method: str = "ra
     ``method`` ``ranks`` holds no district or hour in one task; ``slots`` is
     cheaper when no district-hour is large (see ``windows``)."""
     narrow = events.select("partition", "offset", "district", "timestamp")
-    if method == "ranks":
+    if method in ("ranks", "doubling"):
         counted = trailing_counts_by_rank(narrow, key="district", time="timestamp", window=window)
     else:
         counted = trailing_counts(narrow, key="district", time="timestamp", window=window)
@@ -57,7 +57,8 @@ def alert_records(alerts: DataFrame, severity: str = SEVERITY) -> DataFrame:
 
 def district_alerts(events: DataFrame, window=WINDOW, threshold: int = THRESHOLD,
                     cooldown=COOLDOWN, method: str = "ranks") -> DataFrame:
-    """Alerts over events that carry partition, offset, timestamp and district."""
+    """Alerts over events that carry partition, offset, timestamp and district.
+    ``method`` is ``ranks`` (default), ``slots`` or ``doubling`` (see ``throttle``)."""
     breaches = threshold_breaches(district_trailing_counts(events, window, method), threshold)
     fired = throttle(breaches, key="district", time="event_time", cooldown=cooldown, method=method)
     return alert_records(fired)

@@ -114,15 +114,63 @@ def _runs_by_rank(breaches: DataFrame, key: str, time: str, order: tuple[str, ..
     return scanned.select(*columns, "_t", F.col("_max").alias("_run"))
 
 
+def _alerts_by_doubling(breaches: DataFrame, key: str, time: str, order: tuple[str, ...], c: int,
+                        max_levels: int = 64) -> DataFrame:
+    """The alerting breaches by pointer doubling; no run is handled by one task.
+
+    Number each key's breaches 1..n in (time, order) and let next(i) be the
+    first breach at least one cooldown after breach i (both from one keyed
+    prefix scan, with a probe at ``t + cooldown`` per breach).  The alerts are
+    exactly the chain 1, next(1), next(next(1)), ...  Jump tables next^(2^k)
+    are built by self-joins until every jump leaves the key, and the chain is
+    collected by joining the reached set with each table from the longest
+    jump down.  About 2 log2(chain length) joins on unique (key, position)
+    pairs, each materialised in the checkpoint folder.
+    """
+    columns = breaches.columns
+    t = F.unix_micros(F.col(time))
+    row = F.struct(*columns)
+    row_type = breaches.select(row.alias("r")).schema["r"].dataType
+    both = breaches.select(key, *order, F.explode(F.array(
+        F.struct(t.alias("_t"), F.lit(1).alias("_kind"), row.alias("_row")),
+        F.struct((t + F.lit(c)).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(row_type).alias("_row"))
+    )).alias("_x")).select(key, *order, "_x._t", "_x._kind", "_x._row")
+    scanned = keyed_prefix(both, key, ["_t", "_kind", *order], increment="_kind", value="_kind")
+    paired = scanned.groupBy(key, *order).agg(
+        F.max("_row").alias("_row"),
+        F.max(F.when(F.col("_kind") == 1, F.col("_count"))).alias("_i"),
+        (F.max(F.when(F.col("_kind") == 0, F.col("_count"))) + 1).alias("_next"))
+    sizes = paired.groupBy(key).agg(F.max("_i").alias("_n"))
+    nodes = paired.join(sizes, key).withColumn("_next", F.when(F.col("_next") <= F.col("_n"), F.col("_next"))) \
+        .drop("_n").checkpoint(eager=True)
+    jump = nodes.select(key, "_i", F.col("_next").alias("_j"))
+    levels = [jump]
+    while len(levels) < max_levels and jump.where(F.col("_j").isNotNull()).limit(1).count() > 0:
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._j") == F.col("b._i")), "left") \
+            .select(F.col(f"a.{key}").alias(key), F.col("a._i").alias("_i"), F.col("b._j").alias("_j")) \
+            .checkpoint(eager=True)
+        levels.append(jump)
+    reached = nodes.where(F.col("_i") == 1).select(key, "_i")
+    for table in reversed(levels):
+        hops = reached.join(table, [key, "_i"]).where(F.col("_j").isNotNull()).select(key, F.col("_j").alias("_i"))
+        reached = reached.unionByName(hops).checkpoint(eager=True)
+    return nodes.join(reached, [key, "_i"]).select(*[F.col(f"_row.`{col}`").alias(col) for col in columns])
+
+
 def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time",
              order: tuple[str, ...] = ("partition", "offset"),
              cooldown: timedelta | int = timedelta(seconds=60), method: str = "ranks",
-             slot_length: timedelta | int = timedelta(hours=1), materialize: bool = True) -> DataFrame:
+             slot_length: timedelta | int = timedelta(hours=1), materialize: bool = True,
+             max_run_rows: int | None = 2_000_000) -> DataFrame:
     """The breaches that raise an alert, with the input's columns.
 
     ``method`` chooses how runs are found: ``ranks`` (keyed prefix scans, safe
     when one key or one hour holds a large share of the breaches) or ``slots``
-    (windows per key and ``slot_length``, cheaper on evenly spread data).
+    (windows per key and ``slot_length``, cheaper on evenly spread data);
+    ``doubling`` skips runs and follows the alert chain by pointer doubling.
+    When the largest run holds more than ``max_run_rows`` breaches (one task
+    would fold it), the result is computed by doubling instead.
     """
     c = micros(cooldown)
     columns = breaches.columns
@@ -133,12 +181,19 @@ def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time
         # once in the reliable checkpoint folder instead of recomputing the counts.
         shared_root(breaches.sparkSession)
         breaches = breaches.checkpoint(eager=True)
+    if method == "doubling":
+        return _alerts_by_doubling(breaches, key, time, order, c)
     if method == "ranks":
         runs = _runs_by_rank(breaches, key, time, order, c)
     elif method == "slots":
         runs = _runs_by_slots(breaches, key, time, order, c, max(micros(slot_length), c, 1))
     else:
         raise ValueError("method must be 'ranks' or 'slots'")
+    if max_run_rows is not None:
+        runs = runs.checkpoint(eager=True)
+        longest = runs.groupBy(key, "_run").count().agg(F.max("count")).first()[0] or 0
+        if longest > max_run_rows:
+            return _alerts_by_doubling(breaches, key, time, order, c)
     ordered = runs.repartition(key, "_run").sortWithinPartitions(key, "_run", "_t", *order)
     fired = ordered.mapInPandas(_fold_runs(c, key), ordered.schema)
     return fired.select(*columns)

@@ -57,7 +57,7 @@ def fixture_events():
     return events
 
 
-@pytest.mark.parametrize("method", ["ranks", "slots"])
+@pytest.mark.parametrize("method", ["ranks", "slots", "doubling"])
 def test_hand_fixture(spark, method):
     counts, fired = run(spark, fixture_events(), method)
     by_district = {}
@@ -91,7 +91,9 @@ def test_slot_edges(spark):
     fired_big = {r["offset"] for r in throttle.throttle(breaches, method="slots").collect()}
     fired_small = {r["offset"] for r in throttle.throttle(breaches, method="slots",
                                                            slot_length=timedelta(seconds=60)).collect()}
-    assert fired_rank == fired_big == fired_small
+    fired_chain = {r["offset"] for r in throttle.throttle(breaches, method="doubling").collect()}
+    forced = {r["offset"] for r in throttle.throttle(breaches, max_run_rows=0).collect()}
+    assert fired_rank == fired_big == fired_small == fired_chain == forced
 
 
 event_lists = st.lists(
@@ -101,7 +103,7 @@ event_lists = st.lists(
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(raw=event_lists, window=st.sampled_from([30, 120, 300]), threshold=st.integers(1, 4),
-       cooldown=st.sampled_from([1, 60, 200]), method=st.sampled_from(["ranks", "slots"]))
+       cooldown=st.sampled_from([1, 60, 200]), method=st.sampled_from(["ranks", "slots", "doubling"]))
 def test_matches_model(spark, raw, window, threshold, cooldown, method):
     events = [(p, i, d, T0 + timedelta(seconds=s)) for i, (p, d, s) in enumerate(raw)]
     want_counts, want_fired = model(events, window, threshold, cooldown)
