@@ -42,24 +42,28 @@ def keyed_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_ops.keyed_events(strict_valid_events_job(spark, data_dir))
 
 
-def district_trailing_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid event's count of its district's events in the trailing five minutes."""
-    return alert_ops.district_trailing_counts(strict_valid_events_job(spark, data_dir))
+def district_trailing_counts_job(spark: SparkSession, data_dir: str, window=alert_ops.WINDOW) -> DataFrame:
+    """Each valid event's count of its district's events in the trailing window (five minutes)."""
+    return alert_ops.district_trailing_counts(strict_valid_events_job(spark, data_dir), window)
 
 
-def threshold_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing counts strictly above the threshold."""
-    return alert_ops.threshold_breaches(district_trailing_counts_job(spark, data_dir))
+def threshold_breaches_job(spark: SparkSession, data_dir: str, window=alert_ops.WINDOW,
+                           threshold: int = alert_ops.THRESHOLD) -> DataFrame:
+    """Trailing counts strictly above the threshold (five by default)."""
+    return alert_ops.threshold_breaches(district_trailing_counts_job(spark, data_dir, window), threshold)
 
 
-def alerts_batch_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict alerts over the whole feed, computed as one batch."""
-    return alert_ops.strict_alerts(_feed(spark, data_dir))
+def alerts_batch_replay_job(spark: SparkSession, data_dir: str, window=alert_ops.WINDOW,
+                            threshold: int = alert_ops.THRESHOLD, cooldown=alert_ops.COOLDOWN) -> DataFrame:
+    """The strict alerts over the whole feed, computed as one batch (defaults: five
+    minutes, more than five events, sixty seconds between a district's alerts)."""
+    return alert_ops.strict_alerts(_feed(spark, data_dir), window, threshold, cooldown)
 
 
-def lenient_alerts_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def lenient_alerts_batch_job(spark: SparkSession, data_dir: str, window=alert_ops.WINDOW,
+                             threshold: int = alert_ops.THRESHOLD, cooldown=alert_ops.COOLDOWN) -> DataFrame:
     """The lenient alerts over the whole feed, computed as one batch."""
-    return alert_ops.lenient_alerts(_feed(spark, data_dir))
+    return alert_ops.lenient_alerts(_feed(spark, data_dir), window, threshold, cooldown)
 
 
 def alert_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,14 @@ def test_query_equals_duckdb(spark, duck_factory, folder, job, sql):
     want = duck_factory(path).execute(sql).df()
     assert list(got.columns) == list(want.columns)
     assert normalise(got) == normalise(want)
+
+
+def test_alert_parameters(spark, duck_factory):
+    """A day-long window and a longer cooldown, against the same rule in DuckDB."""
+    from datetime import timedelta
+    path = data_dir("sf0.01")
+    got = feed_jobs.alerts_batch_replay_job(spark, path, window=timedelta(hours=24), threshold=5,
+                                            cooldown=timedelta(seconds=17280)).toPandas()
+    want = duck_factory(path).execute(feed_sql.alerts_sql(feed_sql.STRICT_VALID_EVENTS_SQL, 86400, 5, 17280)).df()
+    assert len(got) > 100
+    assert normalise(got) == normalise(want)
