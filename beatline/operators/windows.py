@@ -9,11 +9,16 @@ event's row number minus the number of events older than the window: one row
 frame and one range frame over the same sort.
 
 Parallelism must not be capped by the number of keys (a busy district can
-carry a third of all events), so the frame is evaluated per (key, time slot).
-A slot is ``slot_length >= window`` long; each event also goes, as a context
-row, to the next slot when it lies within one window of that slot's start.
-Every event's frame then lies inside its own slot, and no task holds more than
-one key's slot.
+carry a third of all events).  Two evaluations are offered:
+
+* ``trailing_counts_by_rank`` (the default of the alert jobs) reads both
+  numbers from a keyed prefix scan over a range-partitioned sort
+  (``ordered.keyed_prefix``), so neither a key nor an hour is ever one group;
+* ``trailing_counts`` evaluates the frames per (key, time slot).  A slot is
+  ``slot_length >= window`` long; each event also goes, as a context row, to
+  the next slot when it lies within one window of that slot's start, so its
+  frame lies inside its own slot.  One sort instead of a sampling pass and two
+  shuffles, but a very busy key-slot is one task.
 """
 
 from __future__ import annotations
