@@ -14,6 +14,8 @@ lineage of everything built on it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,29 +33,44 @@ REPORT_TABLES = ["crime_trends", "arrest_rates", "top_10_arrest_rates", "violenc
                  "top_violent_communities", "sex_offender_density", "hotspots", "correlations"]
 
 
-def build_and_store_reports(spark: SparkSession, data: dict[str, DataFrame], store: Store) -> DataFrame:
-    """Compute and replace the eight tables; return (table_name, row_count) of what was written."""
-    incidents, arrests = data["incidents"], data["arrests"]
-    violence, offenders, stations = data["violence"], data["offenders"], data["stations"]
+def _write_all(jobs: dict, store: Store, concurrent: int) -> None:
+    """Write several independent tables; Spark runs their jobs side by side."""
+    if concurrent <= 1:
+        for name, build in jobs.items():
+            write_result(build(), name, store)
+        return
+    with ThreadPoolExecutor(max_workers=concurrent) as pool:
+        for done in [pool.submit(lambda n=name, b=build: write_result(b(), n, store))
+                     for name, build in jobs.items()]:
+            done.result()
 
-    write_result(trend_ops.crime_trends(incidents), "crime_trends", store)
-
-    write_result(arrest_ops.arrest_rates(incidents, arrests), "arrest_rates", store)
-    stored_rates = read_result(spark, "arrest_rates", store)
-    by_type = arrest_ops.with_rate(arrest_ops.rollup_counts(stored_rates, ["primary_type"]))
-    write_result(arrest_ops.top_arrest_rates(by_type), "top_10_arrest_rates", store)
 
-    write_result(violence_ops.violence_summary(violence), "violence_analysis", store)
-    write_result(violence_ops.top_violent_communities(violence_ops.violence_by_community(violence)),
-                 "top_violent_communities", store)
+def build_and_store_reports(spark: SparkSession, data: dict[str, DataFrame], store: Store,
+                            concurrent: int = 4) -> DataFrame:
+    """Compute and replace the eight tables; return (table_name, row_count) of what was written.
 
+    Six tables depend only on the inputs and are written concurrently (their
+    jobs share the cluster instead of queueing); the top-ten table and the
+    correlations are then derived from the stored ``arrest_rates`` and
+    ``violence_analysis`` tables.
+    """
+    incidents, arrests = data["incidents"], data["arrests"]
+    violence, offenders, stations = data["violence"], data["offenders"], data["stations"]
     placed = offender_ops.offenders_with_district(offenders, offender_ops.block_districts(incidents))
     offender_counts = offender_ops.offenders_by_district(placed).persist()
-    write_result(offender_ops.sex_offender_density(offender_counts, stations), "sex_offender_density", store)
 
-    clusters = hotspot_ops.hotspot_clusters(incidents)
-    write_result(hotspot_ops.hotspot_sample(clusters), "hotspots", store)
+    _write_all({
+        "crime_trends": lambda: trend_ops.crime_trends(incidents),
+        "arrest_rates": lambda: arrest_ops.arrest_rates(incidents, arrests),
+        "violence_analysis": lambda: violence_ops.violence_summary(violence),
+        "top_violent_communities": lambda: violence_ops.top_violent_communities(
+            violence_ops.violence_by_community(violence)),
+        "sex_offender_density": lambda: offender_ops.sex_offender_density(offender_counts, stations),
+        "hotspots": lambda: hotspot_ops.hotspot_sample(hotspot_ops.hotspot_clusters(incidents)),
+    }, store, concurrent)
 
+    stored_rates = read_result(spark, "arrest_rates", store)
+    by_type = arrest_ops.with_rate(arrest_ops.rollup_counts(stored_rates, ["primary_type"]))
     rates_by_district = arrest_ops.with_rate(arrest_ops.rollup_counts(stored_rates, ["district"]), None)
     violence_by_district = read_result(spark, "violence_analysis", store).groupBy("district").agg(
         F.sum("total_incidents").cast("bigint").alias("violence_count"))
@@ -62,7 +79,10 @@ def build_and_store_reports(spark: SparkSession, data: dict[str, DataFrame], sto
     offender_crime = corr_ops.correlation(
         corr_ops.offender_crime_pairs(offender_counts, trend_ops.incidents_by_district(incidents)),
         "offender_count", "crime_count")
-    write_result(corr_ops.correlations(arrest_violence, offender_crime), "correlations", store)
+    _write_all({
+        "top_10_arrest_rates": lambda: arrest_ops.top_arrest_rates(by_type),
+        "correlations": lambda: corr_ops.correlations(arrest_violence, offender_crime),
+    }, store, concurrent)
     offender_counts.unpersist()
 
     counts = [read_result(spark, name, store).agg(F.count(F.lit(1)).alias("row_count"))
