@@ -34,8 +34,15 @@ def offender_crime_pairs(offenders_by_district: DataFrame, incidents_by_district
 
 
 def correlation(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    """One row with Pearson ``r``; null for < 2 rows or a constant column."""
-    return pairs.agg(pearson(F.col(x), F.col(y)).alias("r"))
+    """One row with Pearson ``r``; null for < 2 rows or a constant column.
+
+    Floating-point moments depend on the order rows are merged in, and shuffle
+    fetch order varies between runs.  The input has one row per district (a few
+    dozen), so it is summed in a single partition in a fixed order and a rerun
+    stores the identical value.
+    """
+    ordered = pairs.repartition(1).sortWithinPartitions(*pairs.columns)
+    return ordered.agg(pearson(F.col(x), F.col(y)).alias("r"))
 
 
 def correlations(arrest_violence_r: DataFrame, offender_crime_r: DataFrame) -> DataFrame:
