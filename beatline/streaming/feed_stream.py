@@ -1,4 +1,4 @@
-"""The incident topic as a stream.
+"""The incident topic as a stream, and publishing incident exports to it.
 
 The live source is Kafka (``kafka.bootstrap.servers`` in ``kafka_options``).
 A folder that receives Parquet files of feed messages (same columns as the
@@ -12,8 +12,11 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from beatline.operators import events as event_ops
 from beatline.session import configure_session
+from beatline.sources.csv_exports import CSV_OPTIONS, with_line_numbers
 from beatline.sources.schemas import FEED
 
 
@@ -75,3 +78,50 @@ def archive_stream(messages: DataFrame, folder: str, checkpoint: str, trigger: d
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's contents (only files committed by the sink's log are read)."""
     return spark.read.schema("partition int, offset long, timestamp timestamp, value string").parquet(folder)
+
+
+def read_export_stream(spark: SparkSession, folder: str, headers: list[str],
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incident export files arriving in ``folder`` as a stream, every field as text.
+
+    A stream needs its schema up front, so ``headers`` names the export's
+    columns in file order; each file's own header line is skipped.
+    """
+    schema = StructType([StructField(h, StringType()) for h in headers])
+    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(folder)
+
+
+def _publish_batch(topic: str, folder: str):
+    def publish(export: DataFrame, batch_id: int) -> None:
+        numbered = with_line_numbers(export)
+        payload = event_ops.event_payload(numbered, keep=["line"])
+        messages = payload.select(
+            (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.col("line") - 1).alias("offset"),
+            F.lit(0).alias("partition"), F.current_timestamp().alias("timestamp"), F.lit(topic).alias("topic"),
+            F.lit(None).cast("string").alias("key"), event_ops.encode_event(payload).alias("value"))
+        messages.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder)
+    return publish
+
+
+def publish_stream(exports: DataFrame, topic: str, checkpoint: str, kafka_options: dict | None = None,
+                   folder: str | None = None, trigger: dict | None = None):
+    """Publish one unkeyed JSON message per export line as files arrive.
+
+    To Kafka with ``kafka_options``; otherwise to a folder topic, where each
+    micro-batch is written under its batch id (a replayed batch replaces its
+    own messages) and offsets are ``batch_id * 2**40 + line - 1``.
+    """
+    writer_trigger = trigger or {"availableNow": True}
+    if kafka_options is not None:
+        payload = event_ops.event_payload(exports)
+        return payload.select(F.lit(None).cast("string").alias("key"), event_ops.encode_event(payload).alias("value")) \
+            .writeStream.format("kafka").options(**kafka_options).option("topic", topic) \
+            .option("checkpointLocation", checkpoint).trigger(**writer_trigger).start()
+    if folder is None:
+        raise ValueError("give kafka_options or a folder")
+    return exports.writeStream.foreachBatch(_publish_batch(topic, folder)) \
+        .option("checkpointLocation", checkpoint).trigger(**writer_trigger).start()

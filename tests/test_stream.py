@@ -187,3 +187,24 @@ def test_batch_counters_match_stream_totals(spark, scratch):
     batch = alerts.message_counts(spark.createDataFrame(rows, schemas.FEED), **RULE).first()
     assert (batch["received"], batch["parsed"], batch["alerted"]) == (
         totals["received"], totals["parsed"], totals["alerted"])
+
+
+def test_publish_stream_from_export_files(spark, scratch):
+    import os
+    headers = ["Case Number", "Date", "Block", "Primary Type", "District", "Arrest", "Latitude", "Longitude"]
+    os.makedirs(f"{scratch}/exports")
+    for n, lines in enumerate([3, 4]):
+        with open(f"{scratch}/exports/part-{n}.csv", "w", encoding="utf-8") as fh:
+            fh.write(",".join(headers) + "\n")
+            for i in range(lines):
+                fh.write(f"C{n}{i},06/01/2024 10:00:00 AM,B,THEFT,{i},false,41.8,-87.6\n")
+    exports = feed_stream.read_export_stream(spark, f"{scratch}/exports", headers, max_files_per_trigger=1)
+    q = feed_stream.publish_stream(exports, "incidents", f"{scratch}/checkpoint", folder=f"{scratch}/topic")
+    q.awaitTermination()
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert topic.count() == 7
+    assert topic.select("offset").distinct().count() == 7
+    cases = sorted(json.loads(r["value"])["CASE NUMBER"] for r in topic.collect())
+    assert cases == ["C00", "C01", "C02", "C10", "C11", "C12", "C13"]
+    messages = feed_stream.read_feed_stream(spark, f"{scratch}/topic")
+    assert messages.isStreaming
