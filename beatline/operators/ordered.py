@@ -83,7 +83,10 @@ def keyed_prefix(rows: DataFrame, key: str, order: list[str], increment: str, va
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select("_pid", key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
                             F.max("_m").over(earlier).alias("_m_before"))
-    out = local.join(carried, ["_pid", key], "left")
+    # Null-safe on the key: a null key is a key like any other here.
+    carried = carried.withColumnRenamed(key, "_carried_key").withColumnRenamed("_pid", "_carried_pid")
+    out = local.join(carried, (F.col("_pid") == F.col("_carried_pid"))
+                     & F.col(key).eqNullSafe(F.col("_carried_key")), "left")
     return out.withColumn("_count", F.col("_count") + F.col("_n_before")) \
         .withColumn("_max", F.greatest("_max", "_m_before")) \
-        .drop("_pid", "_inc", "_val", "_n_before", "_m_before")
+        .drop("_pid", "_carried_pid", "_carried_key", "_inc", "_val", "_n_before", "_m_before")

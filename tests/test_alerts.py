@@ -156,3 +156,14 @@ def test_one_hot_key_spreads_over_partitions(spark):
     scanned = keyed_prefix(rows, "district", ["t"], increment="inc", value="v", partitions=8)
     got = scanned.select("t", "_count", "_max").collect()
     assert all(r["_count"] == r["t"] + 1 and r["_max"] == r["t"] for r in got)
+
+
+def test_prefix_scan_with_null_keys(spark):
+    from beatline.operators.ordered import keyed_prefix
+    rows = spark.createDataFrame([(None if i % 3 == 0 else "a", i, 1, i) for i in range(60)],
+                                 "district string, t long, inc int, v long")
+    got = keyed_prefix(rows, "district", ["t"], increment="inc", value="v", partitions=5).collect()
+    for key in (None, "a"):
+        mine = sorted((r for r in got if r["district"] == key), key=lambda r: r["t"])
+        assert [r["_count"] for r in mine] == list(range(1, len(mine) + 1))
+        assert [r["_max"] for r in mine] == [r["t"] for r in mine]
