@@ -79,12 +79,17 @@ def make_alert_step(window_us: int, threshold: int, cooldown_us: int, severity:
             ends = np.arange(len(recent) + 1, len(timeline) + 1)
             starts = np.searchsorted(timeline, done_t - window_us, side="left")
             counts = ends - starts
-            for i in np.nonzero(counts > threshold)[0]:
-                ti = int(done_t[i])
-                if last_alert is None or ti - last_alert >= cooldown_us:
-                    alerts_t.append(ti)
-                    alerts_n.append(int(counts[i]))
-                    last_alert = ti
+            breach = np.nonzero(counts > threshold)[0]
+            breach_t = done_t[breach]
+            # Jump from alert to alert: the next one is the first breach at least
+            # one cooldown after the last, so the loop runs once per alert.
+            j = 0 if last_alert is None else int(np.searchsorted(breach_t, last_alert + cooldown_us, "left"))
+            while j < len(breach):
+                ti = int(breach_t[j])
+                alerts_t.append(ti)
+                alerts_n.append(int(counts[breach[j]]))
+                last_alert = ti
+                j = int(np.searchsorted(breach_t, ti + cooldown_us, "left"))
             recent = timeline
         if horizon is not None and len(recent):
             recent = recent[recent >= horizon - window_us]
