@@ -55,11 +55,10 @@ def offenders_by_district(placed: DataFrame) -> DataFrame:
 def sex_offender_density(by_district: DataFrame, stations: DataFrame) -> DataFrame:
     """Districts that have a station, with its name and address, busiest first.
 
-    The station table holds one row per district (a fixed, small dimension), so
-    it is broadcast.
+    The station table is a small dimension (one row per district); Spark's
+    planner broadcasts it after checking its size and joins by shuffle otherwise.
     """
-    station = F.broadcast(stations.select("district", "district_name",
-                                          F.col("address").alias("station_address")))
+    station = stations.select("district", "district_name", F.col("address").alias("station_address"))
     joined = by_district.join(station, "district", "inner")
     order = [F.col("offender_count").desc(), F.col("district").asc()]
     return joined.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \
