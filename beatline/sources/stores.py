@@ -81,8 +81,10 @@ def append_alert_documents(documents: DataFrame, store: Store, log: str = "alert
 
 
 def read_alert_documents(spark: SparkSession, store: Store, log: str = "alert_logs") -> DataFrame:
-    """The document log read with its fixed schema, so any store id is left out."""
-    return spark.read.schema(ALERT_DOCUMENT_SCHEMA).json(store.path(log))
+    """The document log read with its fixed schema; any store id or batch folder
+    column is left out."""
+    return spark.read.schema(ALERT_DOCUMENT_SCHEMA).json(store.path(log)) \
+        .select(*[f.name for f in ALERT_DOCUMENT_SCHEMA.fields])
 
 
 # --- per-batch idempotent writes for stream sinks ----------------------------

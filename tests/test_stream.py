@@ -208,3 +208,12 @@ def test_publish_stream_from_export_files(spark, scratch):
     assert cases == ["C00", "C01", "C02", "C10", "C11", "C12", "C13"]
     messages = feed_stream.read_feed_stream(spark, f"{scratch}/topic")
     assert messages.isStreaming
+
+
+def test_document_log_reads_only_document_fields(spark, scratch):
+    store = stores.Store(folder=scratch)
+    found = alerts.strict_alerts(spark.createDataFrame(feed_rows(), schemas.FEED), **RULE)
+    alert_stream.deliver_alerts(found, 3, store)
+    docs = stores.read_alert_documents(spark, store)
+    assert docs.columns == ["district", "event_count", "threshold", "timestamp", "severity"]
+    assert docs.exceptAll(alerts.alert_documents(found)).count() == 0
