@@ -20,6 +20,7 @@ def _frame(spark, schema, rows, columns):
 
 @pytest.fixture(scope="module")
 def data(spark):
+    # Made-up incidents, arrests, victims, registry entries and stations for the test.
     inc_cols = ["id", "case_number", "date", "block", "primary_type", "district", "arrest", "latitude",
                 "longitude"]
     incidents = _frame(spark, schemas.INCIDENTS, [

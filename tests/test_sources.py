@@ -21,8 +21,9 @@ def write_text(path: str, text: str) -> str:
 
 
 def test_positional_binding(spark, scratch):
-    # Header names are ignored; a bad number becomes null; missing trailing fields are null;
-    # extra fields are dropped; quoted commas, doubled quotes, spaces and "" survive.
+    # Made-up registry rows for the test.  Header names are ignored; a bad number becomes
+    # null; missing trailing fields are null; extra fields are dropped; quoted commas,
+    # doubled quotes, spaces and "" survive.
     text = ('whatever,names,here,at,all,x,y,z,m\n'
             'Smith, John ,"B1, rear","M","W",01/01/1970,"5""10",180,Y,extra\n'
             'Doe,,"",F\n')
