@@ -37,7 +37,7 @@ def frame(spark, events):
     return spark.createDataFrame(events, SCHEMA)
 
 
-def run(spark, events, method="ranks", **rule):
+def run(spark, events, method="auto", **rule):
     df = frame(spark, events)
     counts = {(r["partition"], r["offset"]): r["window_count"]
               for r in alerts.district_trailing_counts(df, rule.get("window", alerts.WINDOW), method).collect()}
@@ -57,7 +57,7 @@ def fixture_events():
     return events
 
 
-@pytest.mark.parametrize("method", ["ranks", "slots", "doubling"])
+@pytest.mark.parametrize("method", ["auto", "ranks", "slots", "doubling"])
 def test_hand_fixture(spark, method):
     counts, fired = run(spark, fixture_events(), method)
     by_district = {}
@@ -103,7 +103,8 @@ event_lists = st.lists(
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(raw=event_lists, window=st.sampled_from([30, 120, 300]), threshold=st.integers(1, 4),
-       cooldown=st.sampled_from([1, 60, 200]), method=st.sampled_from(["ranks", "slots", "doubling"]))
+       cooldown=st.sampled_from([1, 60, 200]),
+       method=st.sampled_from(["auto", "ranks", "slots", "doubling"]))
 def test_matches_model(spark, raw, window, threshold, cooldown, method):
     events = [(p, i, d, T0 + timedelta(seconds=s)) for i, (p, d, s) in enumerate(raw)]
     want_counts, want_fired = model(events, window, threshold, cooldown)
@@ -167,3 +168,11 @@ def test_prefix_scan_with_null_keys(spark):
         mine = sorted((r for r in got if r["district"] == key), key=lambda r: r["t"])
         assert [r["_count"] for r in mine] == list(range(1, len(mine) + 1))
         assert [r["_max"] for r in mine] == [r["t"] for r in mine]
+
+
+def test_auto_picks_ranks_for_a_busy_slot(spark):
+    events = fixture_events()
+    df = frame(spark, events)
+    forced = alerts.district_trailing_counts(df, max_slot_rows=2)
+    plain = alerts.district_trailing_counts(df, method="slots")
+    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
