@@ -217,3 +217,23 @@ def test_document_log_reads_only_document_fields(spark, scratch):
     docs = stores.read_alert_documents(spark, store)
     assert docs.columns == ["district", "event_count", "threshold", "timestamp", "severity"]
     assert docs.exceptAll(alerts.alert_documents(found)).count() == 0
+
+
+def test_latest_start_delivers_later_messages_across_restart(spark, scratch):
+    from datetime import datetime as dt
+    source = f"{scratch}/source"
+    stage(spark, feed_rows(), source, 0)
+
+    def drain():
+        messages = feed_stream.read_feed_stream(spark, f"{source}/chunk-*", starting="latest",
+                                                start_marker_dir=f"{scratch}/start")
+        q = messages.writeStream.format("parquet").option("path", f"{scratch}/out") \
+            .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+        q.awaitTermination()
+    drain()
+    later = dt.now(timezone.utc) + timedelta(hours=1)
+    stage(spark, [(1000 + i, 0, later + timedelta(seconds=i), "incidents", None, message("4")) for i in range(3)],
+          source, 1)
+    drain()
+    out = spark.read.schema(schemas.FEED).parquet(f"{scratch}/out")
+    assert sorted(r["offset"] for r in out.collect()) == [1000, 1001, 1002]
