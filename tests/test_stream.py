@@ -237,3 +237,14 @@ def test_latest_start_delivers_later_messages_across_restart(spark, scratch):
     drain()
     out = spark.read.schema(schemas.FEED).parquet(f"{scratch}/out")
     assert sorted(r["offset"] for r in out.collect()) == [1000, 1001, 1002]
+
+
+def test_republished_batch_replaces_its_messages(spark, scratch):
+    export = spark.createDataFrame([("C1", "7"), ("C2", "8")], ["Case Number", "District"])
+    publish = feed_stream._publish_batch("incidents", f"{scratch}/topic")
+    publish(export, 5)
+    publish(export, 5)
+    publish(export.limit(1), 6)
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert topic.count() == 3
+    assert sorted(r["offset"] for r in topic.collect()) == [5 << 40, (5 << 40) + 1, 6 << 40]
