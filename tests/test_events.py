@@ -110,3 +110,14 @@ def test_event_payload_from_headers(spark):
     payload = events.event_payload(upper)
     decoded = json.loads(payload.select(events.encode_event(payload)).first()[0])
     assert decoded["CASE NUMBER"] == "C2" and decoded["DISTRICT"] == "7" and decoded["BLOCK"] is None
+
+
+def test_each_message_is_parsed_once(spark):
+    from beatline.sources import tables
+
+    from .conftest import data_dir
+    feed = tables.read_feed(spark, data_dir("sf0.001"))
+    for found in (events.strict_valid_events(feed), events.rejected_events(feed),
+                  events.lenient_event_districts(feed)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson(") == 1
