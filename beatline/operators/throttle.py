@@ -14,6 +14,9 @@ keyed prefix scans (``ordered``; or slot-local windows), spread over tasks by
 that streams through its sorted partition, jumping from alert to alert with a
 binary search instead of visiting every breach.  A run is sequential by
 nature: a key that breaches without any pause of one cooldown stays one run.
+When the longest run is too large for one task, the alerts are found instead
+by pointer doubling along "first breach one cooldown later" links, which
+needs no run at all.
 """
 
 from __future__ import annotations
