@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from beatline.llm.bpe import encode_and_decode, load_tokenizer
 from beatline.llm.exact_dedup import exact_duplicate_groups
 from beatline.llm.texts import read_table
 
@@ -26,3 +27,11 @@ SELECT doc_id,
        sha256(body) AS text_sha256
 FROM bodies
 """
+
+
+def bpe_round_trip_job(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, load_tokenizer(spark, tokenizer_path)).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
