@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from beatline.llm.bpe import encode_and_decode, load_tokenizer
 from beatline.llm.exact_dedup import exact_duplicate_groups
+from beatline.llm.language_id import fit_language_model, held_out, language_column
+from beatline.llm.mixing import cycled_weights, mix_sources
+from beatline.llm.simhash_dedup import near_duplicates
 from beatline.llm.texts import read_table
 
 
@@ -35,3 +38,24 @@ def bpe_round_trip_job(spark: SparkSession, data_dir: str, tokenizer_path: str |
     return encode_and_decode(docs, load_tokenizer(spark, tokenizer_path)).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, predicted from its text; a quarter is kept from training."""
+    docs = read_table(spark, data_dir, "documents").withColumn("_held_out", held_out("doc_id", 4, 2))
+    model = fit_language_model(docs.where(~F.col("_held_out")))
+    return docs.select("doc_id", F.col("_held_out").alias("held_out"),
+                       language_column(docs, model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at weights 1, 2, 3 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, cycled_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source")
+
+
+def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash (3-word shingles) and its group at 2 or fewer differing bits."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
