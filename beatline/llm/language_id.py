@@ -14,7 +14,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from beatline.llm.texts import whole_text
+from beatline.llm.texts import stored, whole_text
 
 WORD = r"\p{L}[\p{L}\p{M}]*"
 UNKNOWN = "und"
@@ -22,17 +22,22 @@ LONGEST_GRAM = 5
 # The model is fitted on about this many texts of each language, chosen by a hash of their
 # id, and keeps this many of the most frequent words and n-grams.  Both bound its size.
 TEXTS_PER_LANGUAGE = 4000
-MODEL_ENTRIES = 400_000
+MODEL_ENTRIES = 150_000
 SLICE_WORDS = 20_000
 REMEMBERED_WORDS = 200_000
 
 
-def labelled_sample(docs: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label, the same ones on every run; null labels go."""
-    labelled = docs.where(F.col(label_col).isNotNull())
-    share = labelled.groupBy(label_col).agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("_share"))
+def labelled_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, the same ones on every run; null labels go.
+
+    The labels are counted on the driver: a model has a column for each of them anyway.
+    """
+    counts = rows.where(F.col(label_col).isNotNull()).groupBy(label_col).count().collect()
     place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(share, label_col).where(place < F.col("_share")).drop("_share")
+    chosen = F.lit(False)
+    for label, n in counts:
+        chosen |= (F.col(label_col) == F.lit(label)) & (place < per_label / n)
+    return rows.where(chosen)
 
 
 def language_counts(sample: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -40,7 +45,7 @@ def language_counts(sample: DataFrame, text_col: str = "text", lang_col: str = "
     """How often each word (``size`` 0) and n-gram (``size`` n) occurs in each language."""
     words = sample.select(F.col(lang_col).alias("lang"), F.explode(F.regexp_extract_all(
         F.lower(whole_text(text_col)), F.lit(f"({WORD})"), F.lit(1))).alias("word"))
-    words = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    words = stored(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     spaced = F.concat(F.lit(" "), "word", F.lit(" "))
     grams = [
         words.where(F.char_length("word") >= size - 2).select(
@@ -61,23 +66,24 @@ class LanguageModel:
 
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts["lang"].unique())
-        self.rows: dict[tuple[int, str], np.ndarray] = {}
-        for size, part in counts.groupby("size"):
-            table = part.pivot(index="gram", columns="lang", values="n").reindex(columns=self.langs).fillna(0)
-            n = table.to_numpy(float) + 0.1
-            scores = np.log(n / n.sum(axis=0)).astype("f4")
-            self.rows.update({(int(size), gram): row for gram, row in zip(table.index, scores)})
+        table = counts.pivot(index=["size", "gram"], columns="lang", values="n").reindex(columns=self.langs).fillna(0)
+        self.places = {key: place for place, key in enumerate(table.index)}
+        n = table.to_numpy("f4") + np.float32(0.1)
+        sizes = table.index.get_level_values("size")
+        for size in set(sizes):  # a frequency among all entries of that size
+            n[sizes == size] /= n[sizes == size].sum(axis=0)
+        self.scores = np.log(n)
 
     def word(self, word: str) -> np.ndarray:
         """The word's score in each language."""
-        known = self.rows.get((0, word))
+        known = self.places.get((0, word))
         if known is not None:
-            return known
+            return self.scores[known]
         spaced = f" {word} "
         for size in range(LONGEST_GRAM, 0, -1):
-            grams = [r for i in range(len(spaced) - size + 1) if (r := self.rows.get((size, spaced[i:i + size]))) is not None]
+            grams = [p for i in range(len(spaced) - size + 1) if (p := self.places.get((size, spaced[i:i + size]))) is not None]
             if grams:
-                return np.mean(grams, axis=0)
+                return self.scores[grams].mean(axis=0)
         return np.zeros(len(self.langs), "f4")
 
 
