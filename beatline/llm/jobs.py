@@ -10,6 +10,7 @@ from beatline.llm.language_id import fit_language_model, held_out, language_colu
 from beatline.llm.mixing import cycled_weights, mix_sources
 from beatline.llm.simhash_dedup import near_duplicates
 from beatline.llm.texts import read_table
+from beatline.llm.toxicity import fit_toxicity, toxicity_column
 
 
 def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,11 @@ def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash (3-word shingles) and its group at 2 or fewer differing bits."""
     return near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labelled ones."""
+    docs, kept_back = read_table(spark, data_dir, "documents"), held_out("doc_id", 3, 1)
+    weights = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~kept_back))
+    return docs.select("doc_id", kept_back.alias("held_out"), toxicity_column(docs, weights).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
