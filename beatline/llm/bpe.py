@@ -272,9 +272,11 @@ def decode_column(tokenizer: Broadcast):
     return decode
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: Broadcast, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: Broadcast, text_col: str = "text", id_col: str = "doc_id",
+                      keep_text: bool = False) -> DataFrame:
     """``doc_id``, the packed ``ids`` of each whole text and the text ``decoded`` from them.
 
+    ``keep_text`` adds the original ``text``.
     Both steps share one pass and one worker.  Strings of special tokens in a text become
     those tokens.  Null texts count as empty and have no ids; repeated rows are encoded
     one by one; other columns are ignored; an empty table gives an empty result.
@@ -286,4 +288,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: Broadcast, text_col: str = "te
         ids = [b"".join(encode_slices(sliced(t or ""), encoder)) for t in texts]
         return pd.DataFrame({"ids": ids, "decoded": ["".join(decode_slices(sliced(p, 4 * SLICE_CHARS), encoder.table)) for p in ids]})
 
-    return docs.select(F.col(id_col).alias("doc_id"), both(F.col(text_col)).alias("out")).select("doc_id", "out.*")
+    text = [F.col(text_col).alias("text")] if keep_text else []
+    return docs.select(F.col(id_col).alias("doc_id"), *text, both(F.col(text_col)).alias("out")).select("doc_id", *["text"] * keep_text, "out.*")
