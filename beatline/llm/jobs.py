@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from beatline.llm.bpe import encode_and_decode, load_tokenizer
 from beatline.llm.exact_dedup import exact_duplicate_groups
 from beatline.llm.language_id import fit_language_model, held_out, language_column
+from beatline.llm.licenses import license_notices
 from beatline.llm.mixing import cycled_weights, mix_sources
 from beatline.llm.simhash_dedup import near_duplicates
 from beatline.llm.texts import read_table
@@ -68,3 +69,14 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~kept_back))
     return docs.select("doc_id", kept_back.alias("held_out"), toxicity_column(docs, weights).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, in set phrases or in notices close to a template."""
+    found = license_notices(read_table(spark, data_dir, "documents"))
+    base = F.coalesce("base.labels", F.array().cast("array<string>"))
+    return found.select(
+        "doc_id", "n_words", F.coalesce("base.places", F.lit(0).cast("long")).alias("n_base"), "base.first_word", "base.last_word",
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, "notices")), ",").alias("labels"),
+        F.when(F.col("base").isNotNull(), 1.0).otherwise(F.col("containment")).alias("score"))
