@@ -9,6 +9,7 @@ from beatline.llm.exact_dedup import exact_duplicate_groups
 from beatline.llm.language_id import fit_language_model, held_out, language_column
 from beatline.llm.licenses import license_notices
 from beatline.llm.mixing import cycled_weights, mix_sources
+from beatline.llm.secrets import KINDS, secret_spans, span_text
 from beatline.llm.simhash_dedup import near_duplicates
 from beatline.llm.texts import read_table
 from beatline.llm.toxicity import fit_toxicity, toxicity_column
@@ -80,3 +81,14 @@ def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(base, ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, "notices")), ",").alias("labels"),
         F.when(F.col("base").isNotNull(), 1.0).otherwise(F.col("containment")).alias("score"))
+
+
+def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document, as counts and places."""
+    found = secret_spans(read_table(spark, data_dir, "documents"))
+    base = [n for n, kind in enumerate(KINDS) if kind.strong]
+    count = lambda number: F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
+    return found.select(
+        "doc_id", *[count(n).alias(f"n_{KINDS[n].name}") for n in base],
+        F.sha2(span_text(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        span_text(F.col("spans")).alias("spans"))
