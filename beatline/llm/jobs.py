@@ -9,6 +9,7 @@ from beatline.llm.exact_dedup import exact_duplicate_groups
 from beatline.llm.language_id import fit_language_model, held_out, language_column
 from beatline.llm.licenses import license_notices
 from beatline.llm.mixing import cycled_weights, mix_sources
+from beatline.llm.quality import fit_line_labels, quality_column
 from beatline.llm.secrets import KINDS, secret_spans, span_text
 from beatline.llm.simhash_dedup import near_duplicates
 from beatline.llm.texts import read_table
@@ -92,3 +93,10 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(n).alias(f"n_{KINDS[n].name}") for n in base],
         F.sha2(span_text(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         span_text(F.col("spans")).alias("spans"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it stays."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = fit_line_labels(docs, read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", quality_column(F.col("text"), weights).alias("found")).select("doc_id", "found.*")
