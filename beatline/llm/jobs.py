@@ -12,6 +12,7 @@ from beatline.llm.mixing import cycled_weights, mix_sources
 from beatline.llm.quality import fit_line_labels, quality_column
 from beatline.llm.secrets import KINDS, secret_spans, span_text
 from beatline.llm.simhash_dedup import near_duplicates
+from beatline.llm.substring_dedup import remove_repeated_strings
 from beatline.llm.texts import read_table
 from beatline.llm.toxicity import fit_toxicity, toxicity_column
 
@@ -100,3 +101,11 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     weights = fit_line_labels(docs, read_table(spark, data_dir, "labels"))
     return docs.select("doc_id", quality_column(F.col("text"), weights).alias("found")).select("doc_id", "found.*")
+
+
+def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    lengths = F.transform("spans", lambda s: (s["end"] - s["start"]).cast("long"))
+    return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
