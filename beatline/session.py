@@ -75,3 +75,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, below the shared root."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``new_run_dir`` named earlier in this run, with what was written below it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
