@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from beatline.functions.expressions import iso_timestamp
 from beatline.operators.events import decoded, lenient_event_districts, strict_valid_events
 from beatline.operators.throttle import throttle
-from beatline.operators.windows import micros, time_slot, trailing_counts, trailing_counts_by_rank
-from beatline.session import shared_root
+from beatline.operators.windows import trailing_counts
 
 # Defaults of the alert rule.
 WINDOW = timedelta(minutes=5)
@@ -28,33 +27,11 @@ COOLDOWN = timedelta(seconds=60)
 SEVERITY = "HIGH"
 
 
-def district_trailing_counts(events: DataFrame, window=WINDOW, method: str = "auto",
-                             max_slot_rows: int = 1_000_000,
-                             slot_length: timedelta = timedelta(hours=1)) -> DataFrame:
-    """partition, offset, district, event_time, window_count for every event.
-
-    ``ranks`` holds no district or hour in one task; ``slots`` is about three
-    times cheaper but evaluates each (district, hour) in one task (see
-    ``windows``).  ``auto`` materialises the events once, counts the busiest
-    (district, hour) and uses ``slots`` only when it holds at most
-    ``max_slot_rows`` events."""
+def district_trailing_counts(events: DataFrame, window=WINDOW) -> DataFrame:
+    """partition, offset, district, event_time, window_count for every event."""
     narrow = events.select("partition", "offset", "district", "timestamp")
-    materialized = False
-    if method == "auto":
-        shared_root(narrow.sparkSession)
-        narrow = narrow.checkpoint(eager=True)
-        materialized = True
-        slot = time_slot(F.unix_micros("timestamp"), max(micros(slot_length), micros(window), 1))
-        busiest = narrow.groupBy("district", slot.alias("_slot")).count().agg(F.max("count")).first()[0] or 0
-        method = "slots" if busiest <= max_slot_rows else "ranks"
-    if method in ("ranks", "doubling"):
-        counted = trailing_counts_by_rank(narrow, key="district", time="timestamp", window=window,
-                                          materialize=not materialized)
-    else:
-        counted = trailing_counts(narrow, key="district", time="timestamp", window=window,
-                                  slot_length=slot_length)
-    return counted.select("partition", "offset", "district", F.col("timestamp").alias("event_time"),
-                          "window_count")
+    return trailing_counts(narrow, key="district", time="timestamp", window=window).select(
+        "partition", "offset", "district", F.col("timestamp").alias("event_time"), "window_count")
 
 
 def threshold_breaches(counts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -72,14 +49,10 @@ def alert_records(alerts: DataFrame, severity: str = SEVERITY) -> DataFrame:
 
 
 def district_alerts(events: DataFrame, window=WINDOW, threshold: int = THRESHOLD,
-                    cooldown=COOLDOWN, method: str = "auto") -> DataFrame:
-    """Alerts over events that carry partition, offset, timestamp and district.
-    ``method`` is ``auto`` (default), ``ranks``, ``slots`` or ``doubling``; for
-    the cooldown runs ``auto`` means ``ranks`` (see ``throttle``)."""
-    breaches = threshold_breaches(district_trailing_counts(events, window, method), threshold)
-    fired = throttle(breaches, key="district", time="event_time", cooldown=cooldown,
-                     method="ranks" if method == "auto" else method)
-    return alert_records(fired)
+                    cooldown=COOLDOWN) -> DataFrame:
+    """Alerts over events that carry partition, offset, timestamp and district."""
+    breaches = threshold_breaches(district_trailing_counts(events, window), threshold)
+    return alert_records(throttle(breaches, key="district", time="event_time", cooldown=cooldown))
 
 
 def strict_alerts(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD,

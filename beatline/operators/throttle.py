@@ -5,18 +5,13 @@ least ``cooldown`` after the key's last *emitted* alert.  Suppressed breaches
 do not extend the cooldown, so the rule is a fold over each key's breaches in
 time order and cannot be written with ``lag`` alone.
 
-Batch evaluation splits the fold into independent runs.  A breach that comes
-at least one cooldown after the previous breach of its key always fires (the
-last alert can be no later than that previous breach), so it starts a run
-whose outcome does not depend on anything before it.  Runs are found with
-keyed prefix scans (``ordered``; or slot-local windows), spread over tasks by
-(key, run), and each run is folded in time order by a vectorised Pandas step
-that streams through its sorted partition, jumping from alert to alert with a
-binary search instead of visiting every breach.  A run is sequential by
-nature: a key that breaches without any pause of one cooldown stays one run.
-When the longest run is too large for one task, the alerts are found instead
-by pointer doubling along "first breach one cooldown later" links, which
-needs no run at all.
+The fold is cut into blocks of time.  What a block does depends only on the
+last alert before it, and only through the block's first alert, so its effect
+is a short table: for each possible first alert, the last alert it leads to.
+These tables are made in parallel, chained per key (a few rows for each block,
+however many breaches it holds), and then every block raises its alerts on its
+own.  Of breaches at the same time only the first can raise an alert, so a
+block never holds more rows than distinct times.
 """
 
 from __future__ import annotations
@@ -24,179 +19,88 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from beatline.operators.ordered import keyed_prefix
-from beatline.operators.windows import micros, slotted_with_context, trailing_counts_by_rank
+from beatline.operators.windows import micros, time_slot
 from beatline.session import shared_root
 
+_NEVER = -(1 << 62)
 
-def _first_alerts(times: np.ndarray, start: int, cooldown: int) -> list[int]:
-    """Indexes that fire in a sorted run, beginning with ``start``."""
-    picks = []
-    i, n = start, len(times)
-    while i < n:
-        picks.append(i)
-        i = int(np.searchsorted(times, times[i] + cooldown, side="left"))
-    return picks
-
-
-def _fold_runs(cooldown: int, key: str):
-    """mapInPandas step: rows arrive sorted by (key, run, time, tie-break)."""
-    def fold(batches):
-        run, last = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = list(zip(pdf[key].tolist(), pdf["_run"].tolist()))
-            times = pdf["_t"].to_numpy(dtype="int64")
-            keep = np.zeros(len(pdf), dtype=bool)
-            begin = 0
-            while begin < len(ids):
-                end = begin
-                while end < len(ids) and ids[end] == ids[begin]:
-                    end += 1
-                seg = times[begin:end]
-                if ids[begin] == run and last is not None:
-                    start = int(np.searchsorted(seg, last + cooldown, side="left"))
-                else:
-                    start = 0
-                picks = _first_alerts(seg, start, cooldown)
-                if picks:
-                    keep[[begin + p for p in picks]] = True
-                    last = int(seg[picks[-1]])
-                elif ids[begin] != run:
-                    last = None
-                run = ids[begin]
-                begin = end
-            out = pdf[keep]
-            if not out.empty:
-                yield out
-    return fold
-
-
-def _runs_by_slots(breaches: DataFrame, key: str, time: str, order: tuple[str, ...], c: int,
-                   slot: int) -> DataFrame:
-    """Run of each breach from slot-local windows plus a per-(key, slot) carry table."""
-    columns = breaches.columns
-    rows = slotted_with_context(breaches, time, c, slot)
-    in_order = Window.partitionBy(key, "_slot").orderBy("_t", *order)
-    before = Window.partitionBy(key, "_slot").orderBy("_t")
-    recent = F.count(F.lit(1)).over(before.rangeBetween(-c, -1))
-    earlier_ties = F.row_number().over(in_order) - F.count(F.lit(1)).over(
-        before.rangeBetween(Window.unboundedPreceding, -1))
-    starts = rows.withColumn("_start", (recent == 0) & (earlier_ties == 1)).where(F.col("_own"))
-    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = starts.withColumn("_local_run", F.max(F.when(F.col("_start"), F.col("_t"))).over(running))
-    per_slot = starts.groupBy(key, "_slot").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last"))
-    carried = per_slot.withColumn("_carried", F.last("_last", ignorenulls=True).over(
-        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1))) \
-        .select(key, "_slot", "_carried")
-    return local.join(carried, [key, "_slot"], "left") \
-        .withColumn("_run", F.coalesce("_local_run", "_carried")).select(*columns, "_t", "_run")
-
-
-def _runs_by_rank(breaches: DataFrame, key: str, time: str, order: tuple[str, ...], c: int) -> DataFrame:
-    """Run of each breach with keyed prefix scans only (no key or slot in one task).
-
-    A breach starts a run when it is the only breach of its key in
-    ``[t - (cooldown - 1us), t]`` up to itself; its run is the latest start at
-    or before it, a running maximum along the key's order.
-    """
-    columns = breaches.columns
-    recent = trailing_counts_by_rank(breaches, key, time, order, window=timedelta(microseconds=c - 1),
-                                     out="_recent", materialize=False)
-    flagged = recent.withColumn("_t", F.unix_micros(F.col(time))) \
-        .withColumn("_start_t", F.when(F.col("_recent") == 1, F.col("_t"))) \
-        .withColumn("_none", F.lit(0))
-    # The second scan samples its input for range bounds; read the first scan's
-    # result from the checkpoint folder instead of running that scan again.
-    scanned = keyed_prefix(flagged.checkpoint(eager=True), key, ["_t", *order], increment="_none",
-                           value="_start_t")
-    return scanned.select(*columns, "_t", F.col("_max").alias("_run"))
-
-
-def _alerts_by_doubling(breaches: DataFrame, key: str, time: str, order: tuple[str, ...], c: int,
-                        max_levels: int = 64) -> DataFrame:
-    """The alerting breaches by pointer doubling; no run is handled by one task.
-
-    Number each key's breaches 1..n in (time, order) and let next(i) be the
-    first breach at least one cooldown after breach i (both from one keyed
-    prefix scan, with a probe at ``t + cooldown`` per breach).  The alerts are
-    exactly the chain 1, next(1), next(next(1)), ...  Jump tables next^(2^k)
-    are built by self-joins until every jump leaves the key, and the chain is
-    collected by joining the reached set with each table from the longest
-    jump down.  About 2 log2(chain length) joins on unique (key, position)
-    pairs, each materialised in the checkpoint folder.
+
+def block_exits(times: np.ndarray, start: int, cooldown: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a block of sorted distinct ``times`` from ``start`` on does to the last alert.
+
+    Returns ``upto`` and ``last``, both ascending: when the cooldown of the alert before the
+    block ends at or before ``upto[i]`` (and after ``upto[i - 1]``), the block's last alert
+    is ``last[i]``.  When it ends after all of ``upto``, the block raises none.
     """
-    columns = breaches.columns
-    t = F.unix_micros(F.col(time))
-    row = F.struct(*columns)
-    row_type = breaches.select(row.alias("r")).schema["r"].dataType
-    both = breaches.select(key, *order, F.explode(F.array(
-        F.struct(t.alias("_t"), F.lit(1).alias("_kind"), row.alias("_row")),
-        F.struct((t + F.lit(c)).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(row_type).alias("_row"))
-    )).alias("_x")).select(key, *order, "_x._t", "_x._kind", "_x._row")
-    scanned = keyed_prefix(both, key, ["_t", "_kind", *order], increment="_kind", value="_kind")
-    paired = scanned.groupBy(key, *order).agg(
-        F.max("_row").alias("_row"),
-        F.max(F.when(F.col("_kind") == 1, F.col("_count"))).alias("_i"),
-        (F.max(F.when(F.col("_kind") == 0, F.col("_count"))) + 1).alias("_next"))
-    sizes = paired.groupBy(key).agg(F.max("_i").alias("_n"))
-    nodes = paired.join(sizes, key).withColumn("_next", F.when(F.col("_next") <= F.col("_n"), F.col("_next"))) \
-        .drop("_n").checkpoint(eager=True)
-    jump = nodes.select(key, "_i", F.col("_next").alias("_j"))
-    levels = [jump]
-    while len(levels) < max_levels and jump.where(F.col("_j").isNotNull()).limit(1).count() > 0:
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a._j") == F.col("b._i")), "left") \
-            .select(F.col(f"a.{key}").alias(key), F.col("a._i").alias("_i"), F.col("b._j").alias("_j")) \
-            .checkpoint(eager=True)
-        levels.append(jump)
-    reached = nodes.where(F.col("_i") == 1).select(key, "_i")
-    for table in reversed(levels):
-        hops = reached.join(table, [key, "_i"]).where(F.col("_j").isNotNull()).select(key, F.col("_j").alias("_i"))
-        reached = reached.unionByName(hops).checkpoint(eager=True)
-    return nodes.join(reached, [key, "_i"]).select(*[F.col(f"_row.`{col}`").alias(col) for col in columns])
+    following = np.searchsorted(times, times + cooldown)
+    jump = np.where(following < len(times), following, np.arange(len(times)))
+    while not np.array_equal(onward := jump[jump], jump):
+        jump = onward
+    reachable = int(np.searchsorted(times, start + cooldown)) + 1
+    upto, last = times[:reachable], times[jump[:reachable]]
+    keep = np.r_[last[1:] != last[:-1], True]
+    return upto[keep], last[keep]
+
+
+def raised_alerts(times: np.ndarray, before: int, cooldown: int) -> list[int]:
+    """Places in sorted ``times`` that raise an alert when the last one came at ``before``."""
+    places, at = [], int(np.searchsorted(times, before + cooldown))
+    while at < len(times):
+        places.append(at)
+        at = int(np.searchsorted(times, times[at] + cooldown))
+    return places
 
 
 def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time",
              order: tuple[str, ...] = ("partition", "offset"),
-             cooldown: timedelta | int = timedelta(seconds=60), method: str = "ranks",
-             slot_length: timedelta | int = timedelta(hours=1), materialize: bool = True,
-             max_run_rows: int | None = 2_000_000) -> DataFrame:
+             cooldown: timedelta | int = timedelta(seconds=60),
+             block: timedelta | int = timedelta(hours=1)) -> DataFrame:
     """The breaches that raise an alert, with the input's columns.
 
-    ``method`` chooses how runs are found: ``ranks`` (keyed prefix scans, safe
-    when one key or one hour holds a large share of the breaches) or ``slots``
-    (windows per key and ``slot_length``, cheaper on evenly spread data);
-    ``doubling`` skips runs and follows the alert chain by pointer doubling.
-    When the largest run holds more than ``max_run_rows`` breaches (one task
-    would fold it), the result is computed by doubling instead.
+    Breaches at the same time rank by ``order``.  ``block`` is the span of time that one
+    task folds; it changes the work's layout, never the result.
     """
     c = micros(cooldown)
-    columns = breaches.columns
     if c <= 0:
         return breaches
-    if materialize:
-        # Runs are found in several passes over the breaches; materialise them
-        # once in the reliable checkpoint folder instead of recomputing the counts.
-        shared_root(breaches.sparkSession)
-        breaches = breaches.checkpoint(eager=True)
-    if method == "doubling":
-        return _alerts_by_doubling(breaches, key, time, order, c)
-    if method == "ranks":
-        runs = _runs_by_rank(breaches, key, time, order, c)
-    elif method == "slots":
-        runs = _runs_by_slots(breaches, key, time, order, c, max(micros(slot_length), c, 1))
-    else:
-        raise ValueError("method must be 'ranks' or 'slots'")
-    if max_run_rows is not None:
-        runs = runs.checkpoint(eager=True)
-        longest = runs.groupBy(key, "_run").count().agg(F.max("count")).first()[0] or 0
-        if longest > max_run_rows:
-            return _alerts_by_doubling(breaches, key, time, order, c)
-    ordered = runs.repartition(key, "_run").sortWithinPartitions(key, "_run", "_t", *order)
-    fired = ordered.mapInPandas(_fold_runs(c, key), ordered.schema)
-    return fired.select(*columns)
+    shared_root(breaches.sparkSession)
+    span, columns = max(micros(block), c), breaches.columns
+    first = (
+        breaches.groupBy(key, F.unix_micros(time).alias("_t"))
+        .agg(F.min(F.struct(*order, F.struct(*columns).alias("_row"))).alias("_first"))
+        .select(key, "_t", time_slot(F.col("_t"), span).alias("_block"), "_first._row").checkpoint()
+    )
+    key_field = breaches.schema[key]
+    longs = lambda *names: StructType([key_field, *[StructField(n, LongType()) for n in names]])
+
+    def exits(rows: pd.DataFrame) -> pd.DataFrame:
+        number = rows["_block"].iloc[0]
+        upto, last = block_exits(np.sort(rows["_t"].to_numpy()), int(number) * span, c)
+        return pd.DataFrame({key: [rows[key].iloc[0]] * len(upto), "_block": number, "_upto": upto, "_last": last})
+
+    def entries(rows: pd.DataFrame) -> pd.DataFrame:
+        before, found = _NEVER, []
+        for number, steps in rows.sort_values(["_block", "_upto"]).groupby("_block"):
+            found.append((rows[key].iloc[0], number, before))
+            step = int(np.searchsorted(steps["_upto"].to_numpy(), before + c))
+            if step < len(steps):
+                before = int(steps["_last"].iloc[step])
+        return pd.DataFrame(found, columns=[key, "_block", "_before"])
+
+    def alerts(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_t")
+        return rows.iloc[raised_alerts(rows["_t"].to_numpy(), int(rows["_before"].iloc[0]), c)][[key, "_t"]]
+
+    effects = first.select(key, "_t", "_block").groupBy(key, "_block").applyInPandas(exits, longs("_block", "_upto", "_last"))
+    before = effects.groupBy(key).applyInPandas(entries, longs("_block", "_before")).withColumnRenamed(key, "_key") \
+        .withColumnRenamed("_block", "_number")
+    fired = first.select(key, "_t", "_block").join(
+        before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_number"))) \
+        .select(key, "_t", "_block", "_before").groupBy(key, "_block").applyInPandas(alerts, longs("_t")) \
+        .select(F.col(key).alias("_key"), F.col("_t").alias("_at"))
+    return first.join(fired, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_t") == F.col("_at")), "left_semi").select("_row.*")

@@ -9,16 +9,10 @@ event's row number minus the number of events older than the window: one row
 frame and one range frame over the same sort.
 
 Parallelism must not be capped by the number of keys (a busy district can
-carry a third of all events).  Two evaluations are offered:
-
-* ``trailing_counts_by_rank`` (the default of the alert jobs) reads both
-  numbers from a keyed prefix scan over a range-partitioned sort
-  (``ordered.keyed_prefix``), so neither a key nor an hour is ever one group;
-* ``trailing_counts`` evaluates the frames per (key, time slot).  A slot is
-  ``slot_length >= window`` long; each event also goes, as a context row, to
-  the next slot when it lies within one window of that slot's start, so its
-  frame lies inside its own slot.  One sort instead of a sampling pass and two
-  shuffles, but a very busy key-slot is one task.
+carry a third of all events), so the frames are evaluated per (key, time
+slot).  A slot is as long as the window; each event also goes, as a context
+row, to the next slot, so every frame lies inside its own slot.  No task holds
+more than two windows of one key.
 """
 
 from __future__ import annotations
@@ -28,9 +22,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.operators.ordered import keyed_prefix
-from beatline.session import shared_root
-
 
 def micros(span: timedelta | int | float) -> int:
     """A duration as whole microseconds (numbers are seconds)."""
@@ -59,12 +50,10 @@ def slotted_with_context(events: DataFrame, time: str, reach: int, slot: int) ->
 def trailing_counts(events: DataFrame, key: str = "district", time: str = "timestamp",
                     order: tuple[str, ...] = ("partition", "offset"),
                     window: timedelta | int = timedelta(minutes=5),
-                    slot_length: timedelta | int = timedelta(hours=1),
                     out: str = "window_count") -> DataFrame:
     """Every event with its trailing count ``out`` (see the module text)."""
     w = micros(window)
-    slot = max(micros(slot_length), w, 1)
-    rows = slotted_with_context(events, time, w, slot)
+    rows = slotted_with_context(events, time, w, max(w, 1))
     in_order = Window.partitionBy(key, "_slot").orderBy("_t", *order)
     too_old = Window.partitionBy(key, "_slot").orderBy("_t").rangeBetween(Window.unboundedPreceding, -w - 1)
     counted = rows.withColumn("_rn", F.row_number().over(in_order)) \
@@ -72,48 +61,6 @@ def trailing_counts(events: DataFrame, key: str = "district", time: str = "times
     return counted.where(F.col("_own")).drop("_t", "_slot", "_own", "_rn")
 
 
-def trailing_counts_by_rank(events: DataFrame, key: str = "district", time: str = "timestamp",
-                            order: tuple[str, ...] = ("partition", "offset"),
-                            window: timedelta | int = timedelta(minutes=5),
-                            partitions: int | None = None, out: str = "window_count",
-                            materialize: bool = True) -> DataFrame:
-    """Trailing counts with no group larger than a balanced partition.
-
-    count(e) = position of e in its key's (time, order) sequence minus the
-    number of the key's events older than ``t - window``.  Each event also
-    emits a probe at ``t - window`` that sorts before any event of that time;
-    a keyed prefix count (``ordered.keyed_prefix``: a range-partitioned sort,
-    so one key or one busy hour still splits evenly) gives the event its
-    position and the probe the number of older events, and an aggregation on
-    the unique event ids pairs them.  Costs a sampling pass and one more
-    shuffle than ``trailing_counts``, and holds no key or slot in one task.
-    """
-    w = micros(window)
-    payload = events.columns
-    if materialize:
-        # The range bounds come from a sampling pass; materialise the (narrow)
-        # events once in the reliable checkpoint folder so that pass and the
-        # sort read them instead of recomputing everything upstream twice.
-        shared_root(events.sparkSession)
-        events = events.checkpoint(eager=True)
-    t = F.unix_micros(F.col(time))
-    row = F.struct(*payload)
-    as_event = F.struct(t.alias("_t"), F.lit(1).alias("_kind"), row.alias("_row"))
-    as_probe = F.struct((t - F.lit(w)).alias("_t"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast(events.select(row.alias("r")).schema["r"].dataType).alias("_row"))
-    # One scan: every event yields itself and its probe.
-    both = events.select(key, *order, F.explode(F.array(as_event, as_probe)).alias("_x")) \
-        .select(key, *order, "_x._t", "_x._kind", "_x._row")
-    scanned = keyed_prefix(both, key, ["_t", "_kind", *order], increment="_kind", value="_kind",
-                           partitions=partitions)
-    paired = scanned.groupBy(key, *order).agg(
-        F.max("_row").alias("_row"),
-        F.max(F.when(F.col("_kind") == 1, F.col("_count"))).alias("_through"),
-        F.max(F.when(F.col("_kind") == 0, F.col("_count"))).alias("_older"))
-    return paired.select(*[F.col(f"_row.`{c}`").alias(c) for c in payload],
-                         (F.col("_through") - F.col("_older")).cast("bigint").alias(out))
-
-
 def hopping_counts(events: DataFrame, key: str = "district", time: str = "timestamp",
                    size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Events per (key, window) for windows ``[s, s + size)`` starting on every

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -37,12 +38,12 @@ def frame(spark, events):
     return spark.createDataFrame(events, SCHEMA)
 
 
-def run(spark, events, method="auto", **rule):
+def run(spark, events, **rule):
     df = frame(spark, events)
     counts = {(r["partition"], r["offset"]): r["window_count"]
-              for r in alerts.district_trailing_counts(df, rule.get("window", alerts.WINDOW), method).collect()}
+              for r in alerts.district_trailing_counts(df, rule.get("window", alerts.WINDOW)).collect()}
     fired = sorted((r["district"], r["alert_time"].replace(tzinfo=timezone.utc), r["event_count"])
-                   for r in alerts.district_alerts(df, method=method, **rule).collect())
+                   for r in alerts.district_alerts(df, **rule).collect())
     return counts, fired
 
 
@@ -57,9 +58,8 @@ def fixture_events():
     return events
 
 
-@pytest.mark.parametrize("method", ["auto", "ranks", "slots", "doubling"])
-def test_hand_fixture(spark, method):
-    counts, fired = run(spark, fixture_events(), method)
+def test_hand_fixture(spark):
+    counts, fired = run(spark, fixture_events())
     by_district = {}
     for (_, o), n in sorted(counts.items()):
         by_district.setdefault(fixture_events()[o][2], []).append(n)
@@ -71,29 +71,46 @@ def test_hand_fixture(spark, method):
     assert fired == sorted([("A", at(50), 6), ("A", at(110), 9), ("A", at(300), 10), ("B", at(0), 6)])
 
 
-def test_slot_edges(spark):
-    """Tiny slots force windows and runs across many slot boundaries; the rank
-    method with many small partitions splits one district over several."""
-    events = fixture_events()
-    df = frame(spark, events)
-    counts = alerts.district_trailing_counts(df)
-    spread = windows.trailing_counts_by_rank(df.select("partition", "offset", "district", "timestamp"),
-                                             partitions=7)
-    assert {(r["partition"], r["offset"]): r["window_count"] for r in spread.collect()} == \
-        {(r["partition"], r["offset"]): r["window_count"] for r in counts.collect()}
-    small = windows.trailing_counts(df.select("partition", "offset", "district", "timestamp"),
-                                    slot_length=timedelta(seconds=300))
-    a = {(r["partition"], r["offset"]): r["window_count"] for r in counts.collect()}
-    b = {(r["partition"], r["offset"]): r["window_count"] for r in small.collect()}
-    assert a == b
-    breaches = alerts.threshold_breaches(counts)
-    fired_rank = {r["offset"] for r in throttle.throttle(breaches).collect()}
-    fired_big = {r["offset"] for r in throttle.throttle(breaches, method="slots").collect()}
-    fired_small = {r["offset"] for r in throttle.throttle(breaches, method="slots",
-                                                           slot_length=timedelta(seconds=60)).collect()}
-    fired_chain = {r["offset"] for r in throttle.throttle(breaches, method="doubling").collect()}
-    forced = {r["offset"] for r in throttle.throttle(breaches, max_run_rows=0).collect()}
-    assert fired_rank == fired_big == fired_small == fired_chain == forced
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_many_events_match_a_closed_form(spark, reuse):
+    """210,000 events: in district d one every d + 1 seconds, and d + 1 at each of these times."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        n = 70_000
+        parts = [spark.range(n * d, n * (d + 1)).select(
+            F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(str(d)).alias("district"),
+            F.floor((F.col("id") - n * d) / (d + 1)).alias("place")) for d in range(3)]
+        events = parts[0].union(parts[1]).union(parts[2]).withColumn(
+            "timestamp", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("place") * (F.col("district").cast("int") + 1)))
+        rows = alerts.district_trailing_counts(events).select("offset", "district", "window_count").toPandas()
+        d = rows["district"].astype(int)
+        at = rows["offset"] - n * d
+        inside = (at // (d + 1)).clip(upper=300 // (d + 1))  # earlier times of the window
+        assert len(rows) == 3 * n and (rows["window_count"] == inside * (d + 1) + at % (d + 1) + 1).all()
+        fired = alerts.district_alerts(events).groupBy("district").count().collect()
+        # The first breach is the sixth event; from then on an alert falls on every 60th second.
+        want = {str(k): len(range(5 // (k + 1) * (k + 1), (n - 1) // (k + 1) * (k + 1) + 1, 60)) for k in range(3)}
+        assert dict(map(tuple, fired)) == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_cooldown_blocks_match_one_fold(spark):
+    r = random.Random(8)
+    times = sorted({r.choice([0, 0, 5000, 9000]) + r.randint(0, 400) for _ in range(300)})
+    want, last = [], None
+    for t in times:
+        if last is None or t >= last + 60:
+            want.append(t)
+            last = t
+    rows = spark.createDataFrame([(0, t, key, T0 + timedelta(seconds=t)) for t in times for key in ("a", None)],
+                                 "partition int, offset long, district string, event_time timestamp")
+    for block in (60, 77, 3600, 100_000):
+        fired = throttle.throttle(rows, block=timedelta(seconds=block)).collect()
+        for key in ("a", None):
+            assert sorted(row["offset"] for row in fired if row["district"] == key) == want
 
 
 event_lists = st.lists(
@@ -103,12 +120,11 @@ event_lists = st.lists(
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(raw=event_lists, window=st.sampled_from([30, 120, 300]), threshold=st.integers(1, 4),
-       cooldown=st.sampled_from([1, 60, 200]),
-       method=st.sampled_from(["auto", "ranks", "slots", "doubling"]))
-def test_matches_model(spark, raw, window, threshold, cooldown, method):
+       cooldown=st.sampled_from([1, 60, 200]))
+def test_matches_model(spark, raw, window, threshold, cooldown):
     events = [(p, i, d, T0 + timedelta(seconds=s)) for i, (p, d, s) in enumerate(raw)]
     want_counts, want_fired = model(events, window, threshold, cooldown)
-    counts, fired = run(spark, events, method, window=timedelta(seconds=window), threshold=threshold,
+    counts, fired = run(spark, events, window=timedelta(seconds=window), threshold=threshold,
                         cooldown=timedelta(seconds=cooldown))
     assert counts == want_counts
     assert fired == want_fired
@@ -145,34 +161,3 @@ def test_runs_on_real_feed(spark, rule):
     from .conftest import data_dir
     feed = tables.read_feed(spark, data_dir("sf0.001"))
     assert alerts.strict_alerts(feed, **rule).count() >= 0
-
-
-def test_one_hot_key_spreads_over_partitions(spark):
-    """A single district holding every row still splits over many partitions."""
-    from beatline.operators.ordered import keyed_prefix
-    rows = spark.range(0, 4000).select(F.lit("1").alias("district"), F.col("id").alias("t"),
-                                       F.lit(1).alias("inc"), F.col("id").alias("v"))
-    ranged = rows.repartitionByRange(8, "district", "t")
-    assert ranged.select(F.spark_partition_id()).distinct().count() > 1
-    scanned = keyed_prefix(rows, "district", ["t"], increment="inc", value="v", partitions=8)
-    got = scanned.select("t", "_count", "_max").collect()
-    assert all(r["_count"] == r["t"] + 1 and r["_max"] == r["t"] for r in got)
-
-
-def test_prefix_scan_with_null_keys(spark):
-    from beatline.operators.ordered import keyed_prefix
-    rows = spark.createDataFrame([(None if i % 3 == 0 else "a", i, 1, i) for i in range(60)],
-                                 "district string, t long, inc int, v long")
-    got = keyed_prefix(rows, "district", ["t"], increment="inc", value="v", partitions=5).collect()
-    for key in (None, "a"):
-        mine = sorted((r for r in got if r["district"] == key), key=lambda r: r["t"])
-        assert [r["_count"] for r in mine] == list(range(1, len(mine) + 1))
-        assert [r["_max"] for r in mine] == [r["t"] for r in mine]
-
-
-def test_auto_picks_ranks_for_a_busy_slot(spark):
-    events = fixture_events()
-    df = frame(spark, events)
-    forced = alerts.district_trailing_counts(df, max_slot_rows=2)
-    plain = alerts.district_trailing_counts(df, method="slots")
-    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, plain.collect()))
