@@ -8,6 +8,8 @@ validation rules need: JSON ``false`` fails a required field while the string
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,19 @@ def snake(key: str) -> str:
     return key.lower().replace(" ", "_")
 
 
-def decode_event(value: Column) -> Column:
-    """The message text as a variant; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+def checked_message(value: Column) -> Column:
+    """The message text wrapped for ``decode_event``: an array of the message and its hash.
+
+    The parser ignores what follows a complete value.  With text behind the message the
+    array is broken, or its second element is not the hash.
+    """
+    return F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+
+
+def decode_event(wrapped: Column, value: Column) -> Column:
+    """The message as a variant, from the parsed ``checked_message``; null when it is not valid JSON."""
+    complete = F.try_variant_get(wrapped, "$[1]", "string") == F.xxhash64(value).cast("string")
+    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_object(event: Column) -> Column:
@@ -43,9 +55,19 @@ def field(event: Column, key: str) -> Column:
     return F.try_variant_get(event, _path(key), "variant")
 
 
-def as_text(value: Column) -> Column:
-    """A JSON value as text: strings unchanged, anything else as its JSON text."""
-    return F.try_variant_get(value, "$", "string")
+def as_text(value: Column, json: Column, message: Column, key: str) -> Column:
+    """A JSON value as text: strings unchanged, anything else as the ``message`` spells it.
+
+    ``json`` is the value's compact JSON text.  Parsing drops the spelling of numbers
+    (``7.0``), so it is looked up in the message, behind ``key``.  Objects and arrays keep
+    the order of their keys, not their white space.
+    """
+    spelled = F.regexp_extract_all(message, F.lit(f'"{re.escape(key)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda number: number.try_cast("double") == json.try_cast("double"))
+    return F.when(json.startswith('"'), F.try_variant_get(value, "$", "string")) \
+        .when(json.rlike("^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), json)) \
+        .when(json.rlike(r"^[\[{]"), F.get_json_object(message, _path(key))) \
+        .when(json != "null", json)
 
 
 def json_text(value: Column) -> Column:

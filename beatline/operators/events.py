@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.expressions import first_present
-from beatline.functions.json_fields import (DISTRICT_KEYS, EVENT_KEYS, as_text, decode_event, field,
+from beatline.functions.json_fields import (DISTRICT_KEYS, EVENT_KEYS, as_text, checked_message, decode_event, field,
                                             is_json_object, is_truthy_json, json_text, snake)
 from beatline.session import configure_session
 
@@ -36,7 +36,8 @@ def decoded(feed: DataFrame) -> DataFrame:
     otherwise every field lookup and the validity filter would parse again.
     """
     configure_session(feed.sparkSession)
-    parsed = feed.select("*", F.explode(F.array(decode_event(F.col("value")))).alias("_event"))
+    parsed = feed.select("*", F.explode(F.array(F.try_parse_json(checked_message(F.col("value"))))).alias("_message"))
+    parsed = parsed.withColumn("_event", decode_event(F.col("_message"), F.col("value"))).drop("_message")
     return parsed.withColumn("_is_object", is_json_object(F.col("_event")))
 
 
@@ -63,7 +64,7 @@ def strict_valid_events(feed: DataFrame) -> DataFrame:
     """Messages kept by strict validation: partition, offset, timestamp and the
     eight fields as text (strings unchanged, other JSON values as JSON text)."""
     v = with_strict_verdict(feed).where(F.col("_valid"))
-    return v.select(*MESSAGE_COLUMNS, *[as_text(F.col(f"_f{i}")).alias(snake(k))
+    return v.select(*MESSAGE_COLUMNS, *[as_text(F.col(f"_f{i}"), F.col(f"_f{i}_json"), F.col("value"), k).alias(snake(k))
                                         for i, k in enumerate(EVENT_KEYS)])
 
 
@@ -77,8 +78,9 @@ def rejected_events(feed: DataFrame) -> DataFrame:
 def resolved_district(prefix: str = "_d") -> F.Column:
     """First truthy of ``DISTRICT``, ``District``, ``district`` as text, else
     ``UNKNOWN``; reads the columns ``with_fields`` added for ``DISTRICT_KEYS``."""
-    candidates = [F.when(is_truthy_json(F.col(f"{prefix}{i}_json")), as_text(F.col(f"{prefix}{i}")))
-                  for i in range(len(DISTRICT_KEYS))]
+    candidates = [F.when(is_truthy_json(F.col(f"{prefix}{i}_json")),
+                         as_text(F.col(f"{prefix}{i}"), F.col(f"{prefix}{i}_json"), F.col("value"), key))
+                  for i, key in enumerate(DISTRICT_KEYS)]
     return F.coalesce(*candidates, F.lit("UNKNOWN"))
 
 

@@ -62,6 +62,19 @@ CASES = [
     ("{bad", "parse_error", None),
     ("", "parse_error", None),
     (None, "parse_error", None),
+    # Text behind the object makes the message invalid.
+    (json.dumps(BASE) + " garbage", "parse_error", None),
+    (json.dumps(BASE) + '{"a":1}', "parse_error", None),
+    (json.dumps(BASE) + "]", "parse_error", None),
+    (json.dumps(BASE) + "}", "parse_error", None),
+    (json.dumps(BASE) + ', {"a": 1}', "parse_error", None),
+    (" " + json.dumps(BASE) + " \n", "kept", "7"),
+    # Numbers keep their spelling, nested values the order of their keys.
+    (changed(DISTRICT=7.0), "kept", "7.0"),
+    (json.dumps(BASE).replace('"DISTRICT": "7"', '"DISTRICT": 7.50'), "kept", "7.50"),
+    (json.dumps(BASE).replace('"DISTRICT": "7"', '"DISTRICT" : 1e2'), "kept", "1e2"),
+    (changed(DISTRICT={"b": 1, "a": 2}), "kept", '{"b":1,"a":2}'),
+    (changed(DISTRICT=True), "kept", "true"),
     # A repeated key counts by its last occurrence.
     ('{"CASE NUMBER": "JX1", "DATE": "d", "BLOCK": "b", "PRIMARY TYPE": "t", "DISTRICT": "", '
      '"ARREST": "true", "LATITUDE": "1", "LONGITUDE": "2", "DISTRICT": "9"}', "kept", "9"),
