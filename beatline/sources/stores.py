@@ -2,12 +2,15 @@
 
 A store is either a folder on a shared file system (Parquet tables, JSON-lines
 documents) or a JDBC database.  Result tables are replaced on every run; alert
-stores only ever grow.  Stream sinks write each micro-batch under its batch id,
-so a re-executed batch replaces its own rows instead of adding copies.
+stores only ever grow.  Every write to an alert store has a name of its own,
+kept in the column ``batch_id``: stream sinks name a micro-batch by query and
+number, so a re-executed batch replaces its own rows instead of adding copies,
+and other queries and appended rows stay untouched.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +62,7 @@ def read_result(spark: SparkSession, name: str, store: Store) -> DataFrame:
 def append_alert_rows(rows: DataFrame, store: Store, table: str = "alerts") -> None:
     """Append alert rows (district, alert_time, event_count, threshold,
     alert_severity_level) to the relational table; earlier rows stay."""
-    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in ALERT_ROW_SCHEMA.fields])
-    if store.jdbc_url:
-        rows.write.jdbc(store.jdbc_url, table, mode="append", properties=store.properties)
-    else:
-        rows.write.mode("append").parquet(store.path(table))
+    replace_batch_rows(rows, f"append-{uuid.uuid4().hex}", store, table)
 
 
 def read_alert_rows(spark: SparkSession, store: Store, table: str = "alerts") -> DataFrame:
@@ -76,8 +75,7 @@ def read_alert_rows(spark: SparkSession, store: Store, table: str = "alerts") ->
 
 def append_alert_documents(documents: DataFrame, store: Store, log: str = "alert_logs") -> None:
     """Append alert documents as JSON lines; earlier documents stay."""
-    documents.select(*[F.col(f.name).cast(f.dataType) for f in ALERT_DOCUMENT_SCHEMA.fields]) \
-        .write.mode("append").json(store.path(log))
+    replace_batch_documents(documents, f"append-{uuid.uuid4().hex}", store, log)
 
 
 def read_alert_documents(spark: SparkSession, store: Store, log: str = "alert_logs") -> DataFrame:
@@ -89,33 +87,32 @@ def read_alert_documents(spark: SparkSession, store: Store, log: str = "alert_lo
 
 # --- per-batch idempotent writes for stream sinks ----------------------------
 
-def replace_batch_rows(rows: DataFrame, batch_id: int, store: Store, table: str) -> None:
-    """Write one micro-batch's alert rows so that re-running the batch adds nothing.
+def replace_batch_rows(rows: DataFrame, batch: str, store: Store, table: str) -> None:
+    """Write the alert rows of ``batch`` so that writing the batch again adds nothing.
 
-    Files: the batch's rows form partition ``batch_id=N``, replaced as a whole.
+    Files: the rows form partition ``batch_id=...``, replaced as a whole.
     JDBC: the batch is written in one transaction (one partition), and skipped
     when the table already holds rows of that batch.
     """
-    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    tagged = rows.select(*[F.col(f.name).cast(f.dataType) for f in ALERT_ROW_SCHEMA.fields], F.lit(batch).alias("batch_id"))
     if store.jdbc_url:
         spark = rows.sparkSession
         try:
-            # Spark creates the column quoted, so it is matched quoted (ANSI quotes).
-            done = spark.read.jdbc(store.jdbc_url, f'(SELECT COUNT(*) AS n FROM {table} '
-                                                   f'WHERE "batch_id" = {int(batch_id)}) done',
-                                   properties=store.properties).first()[0] > 0
+            done = not spark.read.jdbc(store.jdbc_url, table, properties=store.properties) \
+                .where(F.col("batch_id") == batch).isEmpty()
         except Exception as missing:  # the table does not exist before the first batch
             if "exist" not in str(missing).lower():
                 raise
             done = False
         if not done:
-            tagged.coalesce(1).write.jdbc(store.jdbc_url, table, mode="append", properties=store.properties)
+            tagged.coalesce(1).write.option("createTableColumnTypes", "batch_id VARCHAR(128)") \
+                .jdbc(store.jdbc_url, table, mode="append", properties=store.properties)
         return
     tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("batch_id").parquet(store.path(table))
 
 
-def replace_batch_documents(documents: DataFrame, batch_id: int, store: Store, log: str) -> None:
-    """Write one micro-batch's documents under ``batch_id=N``, replacing a previous attempt."""
-    documents.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(store.path(log))
+def replace_batch_documents(documents: DataFrame, batch: str, store: Store, log: str) -> None:
+    """Write the documents of ``batch`` under ``batch_id=...``, replacing a previous attempt."""
+    documents.select(*[F.col(f.name).cast(f.dataType) for f in ALERT_DOCUMENT_SCHEMA.fields], F.lit(batch).alias("batch_id")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(store.path(log))

@@ -103,10 +103,12 @@ def test_jdbc_store(spark, scratch):
         pytest.skip(f"Derby driver not usable here: {str(missing)[:120]}")
     t = datetime(2024, 6, 1, tzinfo=timezone.utc)
     rows = spark.createDataFrame([("1", t, 6, 5, "HIGH"), ("2", t, 7, 5, "HIGH")], stores.ALERT_ROW_SCHEMA)
-    stores.replace_batch_rows(rows, 0, store, "ALERTS")
-    stores.replace_batch_rows(rows, 0, store, "ALERTS")
-    stores.replace_batch_rows(rows.limit(1), 1, store, "ALERTS")
-    assert stores.read_alert_rows(spark, store, "ALERTS").count() == 3
+    stores.replace_batch_rows(rows, "a-0", store, "ALERTS")
+    stores.replace_batch_rows(rows, "a-0", store, "ALERTS")
+    stores.replace_batch_rows(rows.limit(1), "a-1", store, "ALERTS")
+    stores.replace_batch_rows(rows, "b-0", store, "ALERTS")
+    stores.append_alert_rows(rows.limit(1), store, "ALERTS")
+    assert stores.read_alert_rows(spark, store, "ALERTS").count() == 6
     stores.write_result(rows, "RESULT", store)
     stores.write_result(rows.limit(1), "RESULT", store)
     assert stores.read_result(spark, "RESULT", store).count() == 1

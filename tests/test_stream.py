@@ -135,20 +135,50 @@ def test_latest_start_skips_existing_messages(spark, scratch):
     assert spark.read.schema(schemas.FEED).parquet(f"{scratch}/out").count() == 0
 
 
-def test_arrival_clock_and_counters(spark, scratch):
-    rows = feed_rows()
-    store = stores.Store(folder=f"{scratch}/stores")
+def start_counted(store):
+    def start(messages, root):
+        alert_stream.start_counter_query(messages, f"{root}/counts", f"{root}/counts_checkpoint", end_topic=END).awaitTermination()
+        return alert_stream.start_alert_query(messages, store, f"{root}/checkpoint", validation="lenient", **RULE)
+    return start
+
+
+def test_counters_over_many_batches_and_a_restart(spark, scratch):
+    rows = [(n, 0, T0 + timedelta(seconds=n), "incidents", None, "{}" if n % 3 else "[1]") for n in range(110)]
+    messages = feed_stream.read_feed_stream(spark, f"{scratch}/source/chunk-*", max_per_trigger=1)
+    for begin, end in ((0, 104), (104, 110)):
+        for n in range(begin, end):
+            stage(spark, [rows[n]], f"{scratch}/source", n)
+        alert_stream.start_counter_query(messages, f"{scratch}/counts", f"{scratch}/checkpoint").awaitTermination()
+    store = stores.Store(folder=scratch)
+    stores.append_alert_rows(spark.createDataFrame([], stores.ALERT_ROW_SCHEMA), store)
+    assert tuple(alert_stream.stream_totals(spark, f"{scratch}/counts", store).first()) == (110, 73, 0)
+
 
+def test_rejects_leave_out_the_end_message(spark, scratch):
     def start(messages, root):
-        return alert_stream.start_alert_query(messages, store, f"{root}/checkpoint", validation="lenient",
-                                              observe_counts=True, end_topic=END, **RULE)
-    progress = replay(spark, scratch, start, rows)
-    totals = alert_stream.stream_totals(progress)
-    objects = sum(1 for r in rows if r[5] and r[5].startswith("{") and r[5] != "{bad")
-    assert totals["received"] == len(rows)
-    assert totals["parsed"] == objects
-    assert totals["alerted"] == stores.read_alert_rows(spark, store).count()
+        return alert_stream.start_rejects_query(messages, f"{root}/rejects", f"{root}/checkpoint", end_topic=END)
+    replay(spark, scratch, start, feed_rows())
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert sorted((r["value"], r["reason"]) for r in rejects.collect()) == [("{bad", "parse_error"), ("{}", "missing_fields")]
+
 
+def test_queries_and_appends_keep_each_others_alerts(spark, scratch):
+    store = stores.Store(folder=f"{scratch}/stores")
+    row = spark.createDataFrame([("9", T0, 6, 5, "HIGH")], stores.ALERT_ROW_SCHEMA)
+    stores.append_alert_rows(row, store)
+    expected = 1
+    for validation, checkpoint in (("strict", "a"), ("lenient", "b"), ("strict", "c")):
+        def start(messages, root, validation=validation, checkpoint=checkpoint):
+            return alert_stream.start_alert_query(messages, store, f"{root}/{checkpoint}", validation=validation, **RULE)
+        replay(spark, f"{scratch}/{checkpoint}", start, feed_rows())
+        feed = spark.createDataFrame(feed_rows(), schemas.FEED)
+        expected += (alerts.strict_alerts if validation == "strict" else alerts.lenient_alerts)(feed, **RULE).count()
+        assert stores.read_alert_rows(spark, store).count() == expected
+        assert stores.read_alert_documents(spark, store).count() == expected - 1
+
+
+def test_arrival_clock(spark, scratch):
+    rows = feed_rows()
     arrival = stores.Store(folder=f"{scratch}/arrival")
 
     def start_arrival(messages, root):
@@ -177,16 +207,11 @@ def test_hopping_stream_equals_batch(spark, scratch):
 
 
 def test_batch_counters_match_stream_totals(spark, scratch):
-    rows = feed_rows()
-    store = stores.Store(folder=f"{scratch}/stores")
-
-    def start(messages, root):
-        return alert_stream.start_alert_query(messages, store, f"{root}/checkpoint", validation="lenient",
-                                              observe_counts=True, end_topic=END, **RULE)
-    totals = alert_stream.stream_totals(replay(spark, scratch, start, rows))
+    rows, store = feed_rows(), stores.Store(folder=f"{scratch}/stores")
+    replay(spark, scratch, start_counted(store), rows)
+    totals = alert_stream.stream_totals(spark, f"{scratch}/counts", store).first()
     batch = alerts.message_counts(spark.createDataFrame(rows, schemas.FEED), **RULE).first()
-    assert (batch["received"], batch["parsed"], batch["alerted"]) == (
-        totals["received"], totals["parsed"], totals["alerted"])
+    assert (batch["received"], batch["parsed"], batch["alerted"]) == tuple(totals)
 
 
 def test_publish_stream_from_export_files(spark, scratch):
