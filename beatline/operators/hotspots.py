@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows per partition fed to the k-means fit.
-ROWS_PER_FIT_PARTITION = 1_000_000
+ROWS_PER_FIT_PARTITION = 20_000
 
 
 def located_incidents(incidents: DataFrame) -> DataFrame:
@@ -65,9 +65,12 @@ def refine_centres(located: DataFrame, centres: list[tuple[float, float]], max_r
     """Lloyd rounds from ``centres`` until no centre moves more than ``settle``.
 
     A centre that attracts no point keeps its place.  Returns centres sorted by
-    (latitude, longitude).
+    (latitude, longitude).  Centres that still move after ``max_rounds`` are an error:
+    their labels would not be consistent.
     """
     centres = sorted(centres)
+    if not centres:
+        return centres
     for _ in range(max_rounds):
         labelled = located.select("latitude", "longitude", nearest_centre(
             F.col("latitude"), F.col("longitude"), centres).alias("cluster_id"))
@@ -77,8 +80,8 @@ def refine_centres(located: DataFrame, centres: list[tuple[float, float]], max_r
         shift = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(moved, centres))
         centres = sorted(moved)
         if shift <= settle:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"hotspot centres still move by {shift} after {max_rounds} rounds")
 
 
 def nearest_centre(lat: F.Column, lon: F.Column, centres: list[tuple[float, float]]) -> F.Column:

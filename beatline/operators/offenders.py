@@ -19,13 +19,13 @@ def block_districts(incidents: DataFrame) -> DataFrame:
     (smallest district text among equal ids).  Rows with a null block or district
     do not vote; blocks seen only with null districts are absent.
 
-    ``min`` over ``struct(id, district)`` is a plain aggregate with map-side
-    partial aggregation, so a block holding a large share of all incidents is
-    reduced before the shuffle.
+    The lowest id per block is a hash aggregate with map-side partial sums, so a
+    block holding a large share of all incidents is reduced before the shuffle;
+    only the rows of those ids compare their district texts.
     """
-    voters = incidents.where(F.col("block").isNotNull() & F.col("district").isNotNull())
-    return voters.groupBy("block").agg(F.min(F.struct("id", "district")).alias("first")) \
-        .select("block", F.col("first.district").alias("district"))
+    voters = incidents.where(F.col("block").isNotNull() & F.col("district").isNotNull()).select("block", "id", "district")
+    first = voters.groupBy("block").agg(F.min("id").alias("id"))
+    return voters.join(first, ["block", "id"]).groupBy("block").agg(F.min("district").alias("district"))
 
 
 def flag_priority(victim_minor: F.Column) -> F.Column:

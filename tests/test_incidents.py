@@ -43,6 +43,19 @@ def test_merge_in_batches_equals_whole(spark, scratch):
     assert whole.count() == incidents.select("id").distinct().count()
 
 
+def test_interrupted_merge_leaves_the_current_table(spark, scratch):
+    import os
+    incidents = tables.read_incidents(spark, data_dir("sf0.001"))
+    table = f"{scratch}/current"
+    before = incident_jobs.upsert_current_incidents(spark, incidents, table)
+    # What a write leaves that was cut short: some rows, no marker.
+    incidents.limit(5).write.parquet(f"{table}/version=2")
+    os.remove(f"{table}/version=2/_SUCCESS")
+    after = incident_jobs.upsert_current_incidents(spark, incidents.limit(10), table)
+    assert after.exceptAll(before).count() == 0 and after.count() == before.count()
+    assert sorted(os.listdir(table)) == ["version=1", "version=2", "version=3"]
+
+
 def test_hotspot_invariants(spark):
     clusters = incident_jobs.hotspot_clusters_job(spark, data_dir("sf0.001"))
     pdf = clusters.toPandas()
