@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from beatline.functions.expressions import iso_timestamp
 from beatline.operators.events import decoded, lenient_event_districts, strict_valid_events
 from beatline.operators.throttle import throttle
-from beatline.operators.windows import trailing_counts
+from beatline.operators.windows import micros, time_slot, trailing_counts
 
 # Defaults of the alert rule.
 WINDOW = timedelta(minutes=5)
@@ -80,6 +80,40 @@ def alert_table_rows(alerts: DataFrame) -> DataFrame:
                          F.col("severity").alias("alert_severity_level"))
 
 
+def district_alert_summary(alerts: DataFrame) -> DataFrame:
+    """Alerts per district and UTC day, with the largest trailing count among them."""
+    return alerts.groupBy("district", F.to_date("alert_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("alert_count"), F.max("event_count").alias("peak_count"))
+
+
+def district_daily_trailing_peak(counts: DataFrame) -> DataFrame:
+    """Each district's highest trailing count per UTC day, alert or not."""
+    return counts.groupBy("district", F.to_date("event_time").alias("day")).agg(F.max("window_count").alias("peak_count"))
+
+
+def alert_payloads(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD, cooldown=COOLDOWN) -> DataFrame:
+    """Every strict alert with the messages that its count holds, one row for each.
+
+    Alerts and messages are joined by district and window-long slots of time; a message can
+    belong to alerts of its own slot and of the next.  The texts are joined last, by message.
+    """
+    events = strict_valid_events(feed).select("partition", "offset", "timestamp", "district")
+    breaches = threshold_breaches(district_trailing_counts(events, window), threshold)
+    w = max(micros(window), 1)
+    raised = throttle(breaches, key="district", time="event_time", cooldown=cooldown).select(
+        F.col("district").alias("_district"), F.col("event_time").alias("alert_time"), F.unix_micros("event_time").alias("_at"),
+        F.col("partition").alias("_partition"), F.col("offset").alias("_offset"),
+        time_slot(F.unix_micros("event_time"), w).alias("_slot"))
+    t = F.unix_micros("timestamp")
+    placed = events.select("*", t.alias("_t"), F.explode(F.array(time_slot(t, w), time_slot(t, w) + 1)).alias("_in"))
+    counted = placed.join(raised, (F.col("district") == F.col("_district")) & (F.col("_in") == F.col("_slot"))
+                          & (F.col("_t") >= F.col("_at") - micros(window))
+                          & (F.struct("_t", "partition", "offset") <= F.struct("_at", "_partition", "_offset")))
+    return counted.select("district", "alert_time", "partition", "offset") \
+        .join(feed.select("partition", "offset", "value"), ["partition", "offset"]) \
+        .select("district", "alert_time", "partition", "offset", "value")
+
+
 def message_counts(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD,
                    cooldown=COOLDOWN) -> DataFrame:
     """Batch form of the lenient stream's counters: one row with messages

@@ -75,6 +75,12 @@ def rejected_events(feed: DataFrame) -> DataFrame:
     return v.select(*MESSAGE_COLUMNS, "value", "reason")
 
 
+def rejected_event_reasons(rejects: DataFrame) -> DataFrame:
+    """Rejected messages per UTC hour and reason."""
+    return rejects.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("message_count"))
+
+
 def resolved_district(prefix: str = "_d") -> F.Column:
     """First truthy of ``DISTRICT``, ``District``, ``district`` as text, else
     ``UNKNOWN``; reads the columns ``with_fields`` added for ``DISTRICT_KEYS``."""

@@ -160,3 +160,29 @@ SELECT (SELECT count(*) FROM incident_feed) AS received,
        (SELECT count(*) FROM ({LENIENT_EVENT_DISTRICTS_SQL})) AS parsed,
        (SELECT count(*) FROM ({LENIENT_ALERTS_SQL})) AS alerted
 """
+
+DISTRICT_ALERT_SUMMARY_SQL = f"""
+SELECT district, CAST(alert_time AS DATE) AS day, count(*) AS alert_count, max(event_count) AS peak_count
+FROM ({STRICT_ALERTS_SQL}) GROUP BY ALL
+"""
+
+DISTRICT_DAILY_TRAILING_PEAK_SQL = f"""
+SELECT district, CAST(event_time AS DATE) AS day, max(window_count) AS peak_count
+FROM ({DISTRICT_TRAILING_COUNTS_SQL}) GROUP BY ALL
+"""
+
+REJECTED_EVENT_REASONS_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour, reason, count(*) AS message_count
+FROM ({REJECTED_EVENTS_SQL}) GROUP BY ALL
+"""
+
+COMBINED_DISTRICT_COUNTS_SQL = f"""
+WITH cases AS (
+    SELECT DISTINCT district, case_number, 1 AS batch FROM incidents WHERE case_number IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT district, case_number, 0 FROM ({STRICT_VALID_EVENTS_SQL}) events
+    WHERE case_number NOT IN (SELECT case_number FROM incidents WHERE case_number IS NOT NULL)
+)
+SELECT district, sum(batch)::BIGINT AS batch_cases, sum(1 - batch)::BIGINT AS live_cases, count(*) AS total_cases
+FROM cases GROUP BY district
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatline.operators import arrests as arrest_ops
+from beatline.operators import cases
 from beatline.operators import correlation as corr_ops
 from beatline.operators import offenders as offender_ops
 from beatline.operators import trends as trend_ops
@@ -181,3 +182,14 @@ def load_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the five inputs to their schemas, register them as views, and count their rows."""
     configure_session(spark)
     return tables.dataset_row_counts(tables.load_datasets(spark, data_dir, register=True))
+
+
+def case_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One file per case number from the crime, arrest and violence records."""
+    return cases.case_files(tables.read_incidents(spark, data_dir), tables.read_arrests(spark, data_dir),
+                            tables.read_violence(spark, data_dir))
+
+
+def violence_clearance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of homicide and shooting cases per district that led to an arrest."""
+    return cases.violence_clearance(tables.read_violence(spark, data_dir), tables.read_arrests(spark, data_dir))

@@ -13,6 +13,7 @@ from beatline.operators import alerts as alert_ops
 from beatline.operators import events as event_ops
 from beatline.operators import serving
 from beatline.operators import windows
+from beatline.operators.cases import combined_district_counts
 from beatline.session import configure_session
 from beatline.sources import csv_exports, tables
 
@@ -94,3 +95,28 @@ def incident_messages(spark: SparkSession, export_path: str) -> DataFrame:
 def hopping_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events per district in five-minute windows advancing every minute."""
     return windows.hopping_counts(strict_valid_events_job(spark, data_dir))
+
+
+def rejected_event_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per hour and reason, to watch the health of the topic."""
+    return event_ops.rejected_event_reasons(rejected_events_job(spark, data_dir))
+
+
+def district_alert_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's alert history per district and day."""
+    return alert_ops.district_alert_summary(alerts_batch_replay_job(spark, data_dir))
+
+
+def district_daily_trailing_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's highest five-minute count per day, to tune the alert threshold."""
+    return alert_ops.district_daily_trailing_peak(district_trailing_counts_job(spark, data_dir))
+
+
+def alert_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every strict alert with the full messages behind it."""
+    return alert_ops.alert_payloads(_feed(spark, data_dir))
+
+
+def combined_district_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per district from the stored incidents, plus live ones that they don't hold yet."""
+    return combined_district_counts(tables.read_incidents(spark, data_dir), strict_valid_events_job(spark, data_dir))

@@ -10,6 +10,8 @@ whose text fields contain line breaks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,35 @@ def read_export_by_header(spark: SparkSession, path: str, multiline: bool = Fals
         .option("multiLine", str(multiline).lower()).csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
+    """An export bound to ``schema`` by header name, ignoring case and reading spaces as underscores.
+
+    Column order doesn't matter and unknown columns are ignored; a missing column or a field
+    that does not cast is null.  Types are fixed, never inferred.
+    """
+    export = read_export_by_header(spark, path, multiline)
+    header = {name.lower().replace(" ", "_"): name for name in export.columns}
+    return export.select(*[
+        (F.col(f"`{header[f.name]}`").try_cast(f.dataType) if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+
+
+def column_audit(frames: dict[str, DataFrame]) -> DataFrame:
+    """Per dataset and column: its type, all rows, non-null values and different values."""
+    audits = []
+    for dataset, frame in frames.items():
+        spark, types = frame.sparkSession, [(dataset, f.name, f.dataType.simpleString()) for f in frame.schema.fields]
+        cells = frame.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("_name"), F.col(name).cast("string").alias("value")) for name in frame.columns])).alias("_cell"))
+        counts = cells.select("_cell.*").groupBy("_name", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("_name").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("value_count"),
+            F.count("value").alias("distinct_count"))
+        names = spark.createDataFrame(types, "dataset string, column_name string, column_type string")
+        audits.append(names.join(counts, F.col("column_name") == F.col("_name"), "left").select(
+            *names.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "value_count", "distinct_count")]))
+    return reduce(DataFrame.unionByName, audits)
+
+
 def with_line_numbers(df: DataFrame, name: str = "line") -> DataFrame:
     """Number the rows of a freshly scanned file 1, 2, ... in read order.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -12,7 +13,9 @@ def normalise(df: pd.DataFrame, digits: int = 9) -> list[tuple]:
     for row in df.itertuples(index=False):
         cells = []
         for v in row:
-            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+            if isinstance(v, (list, np.ndarray)):
+                cells.append(tuple(v))
+            elif v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 cells.append(None)
             elif isinstance(v, pd.Timestamp):
                 v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from beatline.operators import arrests, correlation, feed_sql, hotspots, offenders, trends, violence
+from beatline.operators import arrests, cases, correlation, feed_sql, hotspots, offenders, trends, violence
 from beatline.plans import batch_jobs, feed_jobs, incident_jobs
 from beatline.sources import tables
 
@@ -51,6 +51,12 @@ CASES = [
     (feed_jobs.latest_alerts_job, feed_sql.LATEST_ALERTS_SQL),
     (feed_jobs.dashboard_live_alerts_job, feed_sql.DASHBOARD_LIVE_ALERTS_SQL),
     (feed_jobs.hopping_counts_job, feed_sql.HOPPING_COUNTS_SQL),
+    (feed_jobs.rejected_event_reasons_job, feed_sql.REJECTED_EVENT_REASONS_SQL),
+    (feed_jobs.district_alert_summary_job, feed_sql.DISTRICT_ALERT_SUMMARY_SQL),
+    (feed_jobs.district_daily_trailing_peak_job, feed_sql.DISTRICT_DAILY_TRAILING_PEAK_SQL),
+    (feed_jobs.combined_district_counts_job, feed_sql.COMBINED_DISTRICT_COUNTS_SQL),
+    (batch_jobs.case_files_job, cases.CASE_FILES_SQL),
+    (batch_jobs.violence_clearance_job, cases.VIOLENCE_CLEARANCE_SQL),
 ]
 
 

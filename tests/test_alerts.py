@@ -161,3 +161,16 @@ def test_runs_on_real_feed(spark, rule):
     from .conftest import data_dir
     feed = tables.read_feed(spark, data_dir("sf0.001"))
     assert alerts.strict_alerts(feed, **rule).count() >= 0
+
+
+def test_alert_payloads_are_the_counted_messages(spark):
+    from beatline.sources import tables
+
+    from .conftest import data_dir
+    feed = tables.read_feed(spark, data_dir("sf0.001"))
+    found = alerts.alert_payloads(feed, threshold=2)
+    counts = found.groupBy("district", "alert_time").count()
+    raised = alerts.strict_alerts(feed, threshold=2).select("district", "alert_time", "event_count")
+    assert counts.exceptAll(raised).isEmpty() and raised.exceptAll(counts).isEmpty() and not raised.isEmpty()
+    assert found.join(feed, ["partition", "offset", "value"]).where(
+        "timestamp BETWEEN alert_time - INTERVAL 5 MINUTES AND alert_time").count() == found.count()

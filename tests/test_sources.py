@@ -112,3 +112,13 @@ def test_jdbc_store(spark, scratch):
     stores.write_result(rows, "RESULT", store)
     stores.write_result(rows.limit(1), "RESULT", store)
     assert stores.read_result(spark, "RESULT", store).count() == 1
+
+
+def test_exports_bind_by_name(spark, scratch):
+    # Columns in another order, other spellings, an unknown column and a missing one.
+    path = write_text(f"{scratch}/stations.csv", 'X COORDINATE,extra,District Name,district\n1.5,x,"Old, Town",7\nbad,y,"",\n')
+    rows = csv_exports.read_csv_by_name(spark, path, schemas.STATIONS)
+    assert rows.schema == schemas.STATIONS
+    assert [(r.district, r.district_name, r.x_coordinate, r.fax) for r in rows.collect()] == [("7", "Old, Town", 1.5, None), (None, "", None, None)]
+    audit = {r.column_name: tuple(r)[2:] for r in csv_exports.column_audit({"stations": rows}).collect()}
+    assert audit["district_name"] == ("string", 2, 2, 2) and audit["x_coordinate"] == ("double", 2, 1, 1) and audit["fax"] == ("string", 2, 0, 0)
