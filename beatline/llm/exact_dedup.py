@@ -36,7 +36,8 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 F.sha2("body", 256).alias("text_sha256"))
     )
     shared = profile.groupBy("length", "prefix").count().where("count > 1").drop("count")
-    survivors = profile.join(shared, ["length", "prefix"], "left_semi")
+    # Stored by itself, the join can split a length and prefix that very many rows share.
+    survivors = stored(profile.join(shared, ["length", "prefix"], "left_semi").select("doc_id", "chars", "text_sha256"))
     groups = (
         survivors.groupBy("text_sha256")
         .agg(F.count(F.lit(1)).alias("members"),
