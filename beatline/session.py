@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "beatline",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpoints go with the results that need them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         **REQUIRED_CONF,
     }
     if shuffle_partitions:

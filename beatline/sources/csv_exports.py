@@ -117,8 +117,11 @@ def with_line_numbers(df: DataFrame, name: str = "line") -> DataFrame:
     ``monotonically_increasing_id`` holds the input partition in its upper bits
     and the position inside the partition in its lower 33 bits.  A per-partition
     row count (one row per input split) gives each split's starting line, so no
-    step ever sees more than one split.  Must be applied directly to a scan.
+    step ever sees more than one split.  Must be applied directly to a scan of one
+    file: splits of several files have no order of their own.
     """
+    if len(df.inputFiles()) > 1:
+        raise ValueError("line numbers need an export of one file")
     tagged = df.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_split", F.shiftright(F.col("_mid"), 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
