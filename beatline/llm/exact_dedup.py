@@ -35,10 +35,11 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 F.xxhash64(F.substring("body", 1, prefix_chars)).alias("prefix"),
                 F.sha2("body", 256).alias("text_sha256"))
     )
-    shared = profile.groupBy("length", "prefix").count().where("count > 1").drop("count")
-    # Stored by itself, the join can split a length and prefix that very many rows share.
-    survivors = stored(profile.join(shared, ["length", "prefix"], "left_semi").select("doc_id", "chars", "text_sha256"))
-    groups = (
+    # Both sides of the joins below come straight from a shuffle, so Spark can split a key
+    # that very many rows share; the small aggregates are therefore stored first.
+    shared = stored(profile.groupBy("length", "prefix").count().where("count > 1").drop("count"))
+    survivors = profile.join(shared, ["length", "prefix"], "left_semi")
+    groups = stored(
         survivors.groupBy("text_sha256")
         .agg(F.count(F.lit(1)).alias("members"),
              F.min(F.struct((-F.col("chars")).alias("order"), "doc_id")).alias("first"))
