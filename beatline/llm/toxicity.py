@@ -34,9 +34,9 @@ BIAS = np.zeros(1, "i8")
 # their id.
 TEXTS_PER_CLASS = 6000
 PASSES = 8
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 1.0
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 20.0, 1.0
 # Toxic texts are rare; each counts as much as this many others.
-TOXIC_WEIGHT = 3.0
+TOXIC_WEIGHT = 10.0
 
 
 class WordHashes(dict):
