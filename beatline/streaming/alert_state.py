@@ -4,15 +4,19 @@ Spark allows one ``applyInPandasWithState`` per query and no frame windows on
 streams, so counting, breach detection and throttling share one state function
 per district.  Its state holds
 
-* ``pending``: events seen but not yet final (``_t`` micros, partition, offset),
-* ``recent``: times of final events still inside the trailing window,
+* ``pending``: times of events that are not yet final, with how many there are of each,
+* ``recent``: the same for final events still inside the trailing window,
 * ``last_alert``: time of the district's last emitted alert (null: never).
 
+Events of one time need no order among themselves: with ``k`` earlier events in the
+window they count ``k + 1, k + 2, ...``, and only the first of them above the threshold
+can raise an alert.  The state thus grows with distinct times, not with events.
+
 *Event-time mode* (the default) makes the result independent of micro-batch
 boundaries and restarts.  An event becomes final once the watermark has passed
 it: Spark drops later input at or behind the watermark, so nothing can still
-sort before a final event.  Final events are taken in (time, partition, offset)
-order; each one's count is a binary search over ``recent``.  An event-time
+sort before a final event.  Final times are taken in order; each one's count is a binary search over
+``recent``.  An event-time
 timeout on the newest pending event flushes a district that receives nothing
 more, and the state is dropped once neither window nor cooldown can matter.
 
@@ -27,8 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-STATE_SCHEMA = ("pending_t array<long>, pending_p array<int>, pending_o array<long>, "
-                "recent array<long>, last_alert long")
+STATE_SCHEMA = "pending_t array<long>, pending_n array<long>, recent_t array<long>, recent_n array<long>, last_alert long"
 
 OUTPUT_SCHEMA = "district string, _alert_us long, event_count long, threshold int, severity string"
 
@@ -39,29 +42,33 @@ _EMPTY = pd.DataFrame({"district": pd.Series([], dtype=object),
                        "severity": pd.Series([], dtype=object)})
 
 
-def _as_array(values, dtype) -> np.ndarray:
-    return np.asarray([] if values is None else list(values), dtype=dtype)
+def _as_array(values) -> np.ndarray:
+    return np.asarray([] if values is None else list(values), dtype="int64")
+
+
+def _counted(times: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct times in order, each with the sum of its counts."""
+    distinct, place = np.unique(times, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct)).astype("int64")
 
 
 def make_alert_step(window_us: int, threshold: int, cooldown_us: int, severity: str = "HIGH",
                     arrival_clock: bool = False):
     """The state function for ``applyInPandasWithState`` grouped by district."""
+    if cooldown_us <= 0:
+        raise ValueError("a stream needs a cooldown above zero")
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         district = key[0]
+        pend_t = pend_n = recent_t = recent_n = np.zeros(0, dtype="int64")
+        last_alert = None
         if state.exists:
-            pend_t, pend_p, pend_o, recent, last_alert = state.get
-            pend_t, pend_p = _as_array(pend_t, "int64"), _as_array(pend_p, "int64")
-            pend_o, recent = _as_array(pend_o, "int64"), _as_array(recent, "int64")
-        else:
-            pend_t = pend_p = pend_o = recent = np.zeros(0, dtype="int64")
-            last_alert = None
-        parts_t, parts_p, parts_o = [pend_t], [pend_p], [pend_o]
+            *stored, last_alert = state.get
+            pend_t, pend_n, recent_t, recent_n = map(_as_array, stored)
         for pdf in batches:
-            parts_t.append(pdf["_t"].to_numpy(dtype="int64"))
-            parts_p.append(pdf["partition"].to_numpy(dtype="int64"))
-            parts_o.append(pdf["offset"].to_numpy(dtype="int64"))
-        t, p, o = np.concatenate(parts_t), np.concatenate(parts_p), np.concatenate(parts_o)
+            times = pdf["_t"].to_numpy(dtype="int64")
+            pend_t, pend_n = _counted(np.concatenate([pend_t, times]), np.concatenate([pend_n, np.ones_like(times)]))
+        t, n = pend_t, pend_n
 
         if arrival_clock:
             ready = np.ones(len(t), dtype=bool)
@@ -70,45 +77,44 @@ def make_alert_step(window_us: int, threshold: int, cooldown_us: int, severity:
             watermark_us = int(state.getCurrentWatermarkMs()) * 1000
             ready = t < watermark_us
             horizon = watermark_us
-        order = np.lexsort((o[ready], p[ready], t[ready]))
-        done_t = t[ready][order]
+        done_t = t[ready]
 
         alerts_t, alerts_n = [], []
         if len(done_t):
-            timeline = np.concatenate([recent, done_t])
-            ends = np.arange(len(recent) + 1, len(timeline) + 1)
+            timeline, sizes = np.concatenate([recent_t, done_t]), np.concatenate([recent_n, n[ready]])
+            through = np.concatenate([[0], np.cumsum(sizes)])
             starts = np.searchsorted(timeline, done_t - window_us, side="left")
-            counts = ends - starts
-            breach = np.nonzero(counts > threshold)[0]
+            places = np.arange(len(recent_t), len(timeline))
+            earlier = through[places] - through[starts]
+            breach = np.nonzero(earlier + n[ready] > threshold)[0]
             breach_t = done_t[breach]
             # Jump from alert to alert: the next one is the first breach at least
             # one cooldown after the last, so the loop runs once per alert.
             j = 0 if last_alert is None else int(np.searchsorted(breach_t, last_alert + cooldown_us, "left"))
             while j < len(breach):
-                ti = int(breach_t[j])
-                alerts_t.append(ti)
-                alerts_n.append(int(counts[breach[j]]))
-                last_alert = ti
-                j = int(np.searchsorted(breach_t, ti + cooldown_us, "left"))
-            recent = timeline
-        if horizon is not None and len(recent):
-            recent = recent[recent >= horizon - window_us]
-
-        keep = ~ready
-        pend_t, pend_p, pend_o = t[keep], p[keep], o[keep]
+                last_alert = int(breach_t[j])
+                alerts_t.append(last_alert)
+                alerts_n.append(max(int(earlier[breach[j]]), threshold) + 1)
+                j = int(np.searchsorted(breach_t, last_alert + cooldown_us, "left"))
+            recent_t, recent_n = timeline, sizes
+        if horizon is not None and len(recent_t):
+            inside = recent_t >= horizon - window_us
+            recent_t, recent_n = recent_t[inside], recent_n[inside]
+
+        pend_t, pend_n = t[~ready], n[~ready]
         if arrival_clock:
             idle = False
         else:
-            idle = (len(pend_t) == 0 and len(recent) == 0
+            idle = (len(pend_t) == 0 and len(recent_t) == 0
                     and (last_alert is None or horizon - last_alert >= cooldown_us))
         if idle:
             state.remove()
         else:
-            state.update((pend_t.tolist(), pend_p.tolist(), pend_o.tolist(), recent.tolist(), last_alert))
+            state.update((pend_t.tolist(), pend_n.tolist(), recent_t.tolist(), recent_n.tolist(), last_alert))
             if not arrival_clock:
                 wake_us = [int(pend_t.max()) + 1] if len(pend_t) else []
-                if len(recent):
-                    wake_us.append(int(recent.max()) + window_us + 1)
+                if len(recent_t):
+                    wake_us.append(int(recent_t.max()) + window_us + 1)
                 if last_alert is not None:
                     wake_us.append(last_alert + cooldown_us + 1)
                 wake_ms = max(min(wake_us) // 1000 + 1, int(state.getCurrentWatermarkMs()) + 1)
