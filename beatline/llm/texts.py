@@ -15,9 +15,14 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 BATCH_BYTES = "16m"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of ``data_dir``; Arrow batches of the session are bounded by bytes."""
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by bytes, not only by rows."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table of ``data_dir``, for a session with bounded batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -14,7 +14,7 @@ from beatline.llm.exact_dedup import exact_duplicate_groups
 from beatline.llm.language_id import UNKNOWN, fit_language_model, language_column
 from beatline.llm.mixing import cycled_weights, mix_sources
 from beatline.llm.simhash_dedup import near_duplicates
-from beatline.llm.texts import read_table
+from beatline.llm.texts import bound_batches, read_table
 from beatline.session import new_run_dir
 
 
@@ -29,6 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Nothing goes for lack of labels: without any labelled text all documents stay.
     """
+    bound_batches(spark)
     model = fit_language_model(docs)
     if not model.langs:
         return docs
@@ -43,6 +44,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the smallest id of each group linked by SimHash."""
+    bound_batches(spark)
     return with_ids(docs, near_duplicates(docs).where("doc_id <=> component_id"))
 
 
@@ -55,7 +57,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document (packed, 32 bits each), and whether they decode to its text."""
-    return encode_and_decode(docs.withColumn("text", F.coalesce("text", F.lit(""))), load_tokenizer(spark), keep_text=True).select(
+    bound_batches(spark)
+    texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    return encode_and_decode(texts, load_tokenizer(spark), keep_text=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
 
 
