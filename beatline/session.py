@@ -21,6 +21,9 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Folders that new_run_dir has named in this process.
+_RUN_DIRS: set[str] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "beatline",
                   shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
@@ -76,10 +79,14 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, below the shared root."""
-    return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.add(folder)
+    return folder
 
 
 def remove_run_dir(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that ``new_run_dir`` named earlier in this run, with what was written below it."""
+    """Delete a folder that ``new_run_dir`` made up in this process, with what was written
+    below it; any other folder is an error."""
+    _RUN_DIRS.remove(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -54,3 +54,15 @@ def test_first_present_and_zero_fallback(spark):
 def test_json_truthiness(spark, text, truthy):
     got = spark.createDataFrame([(text,)], "j string").select(is_truthy_json(F.col("j"))).first()[0]
     assert got is truthy
+
+
+def test_only_own_run_folders_are_removed(spark, scratch):
+    import os
+
+    from beatline.session import new_run_dir, remove_run_dir
+    folder = new_run_dir(spark, "probe")
+    spark.range(1).write.parquet(folder)
+    remove_run_dir(spark, folder)
+    assert not os.path.exists(folder.removeprefix("file:"))
+    with pytest.raises(KeyError):
+        remove_run_dir(spark, scratch)
