@@ -11,7 +11,9 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from beatline.llm.texts import stored, whole_text
@@ -19,10 +21,12 @@ from beatline.llm.texts import stored, whole_text
 WORD = r"\p{L}[\p{L}\p{M}]*"
 UNKNOWN = "und"
 LONGEST_GRAM = 5
+WHOLE = "="         # marks a whole word among n-grams, which hold letters and spaces only
+SMOOTHING = 0.1     # added to every count
+SPARK_SEED = 42     # of Spark's xxhash64
 # The model is fitted on about this many texts of each language, chosen by a hash of their
-# id, and keeps this many of the most frequent words and n-grams.  Both bound its size.
+# id.  This bounds its size; rare languages keep all their words.
 TEXTS_PER_LANGUAGE = 4000
-MODEL_ENTRIES = 150_000
 SLICE_WORDS = 20_000
 REMEMBERED_WORDS = 200_000
 
@@ -40,9 +44,8 @@ def labelled_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int
     return rows.where(chosen)
 
 
-def language_counts(sample: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    entries: int = MODEL_ENTRIES) -> DataFrame:
-    """How often each word (``size`` 0) and n-gram (``size`` n) occurs in each language."""
+def language_counts(sample: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """How often each word (``size`` 0) and n-gram (``size`` n) occurs in each language, by its ``key``."""
     words = sample.select(F.col(lang_col).alias("lang"), F.explode(F.regexp_extract_all(
         F.lower(whole_text(text_col)), F.lit(f"({WORD})"), F.lit(1))).alias("word"))
     words = stored(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
@@ -54,37 +57,69 @@ def language_counts(sample: DataFrame, text_col: str = "text", lang_col: str = "
                                   lambda i, size=size: F.substring(spaced, i, F.lit(size)))).alias("gram"))
         for size in range(1, LONGEST_GRAM + 1)
     ]
-    found = words.select("lang", F.lit(0).alias("size"), "n", F.col("word").alias("gram"))
+    found = words.select("lang", F.lit(0).alias("size"), "n", F.concat(F.lit(WHOLE), "word").alias("gram"))
     for part in grams:
         found = found.unionByName(part)
-    counts = found.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
-    return counts.where("n > 1 OR size = 1").orderBy(F.desc("n"), "size", "gram", "lang").limit(entries)
+    counts = found.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).where("n > 1 OR size = 1")
+    return counts.select("lang", F.col("size").cast("byte"), F.xxhash64("gram").alias("key"), F.col("n").cast("float"))
+
+
+def keys_of(grams: list[str]) -> np.ndarray:
+    """The keys by which ``language_counts`` files words and n-grams."""
+    return np.array([xxhash.xxh64_intdigest(gram.encode(), SPARK_SEED) for gram in grams], "u8").view("i8")
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams in each language."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.langs = sorted(counts["lang"].unique())
-        table = counts.pivot(index=["size", "gram"], columns="lang", values="n").reindex(columns=self.langs).fillna(0)
-        self.places = {key: place for place, key in enumerate(table.index)}
-        n = table.to_numpy("f4") + np.float32(0.1)
-        sizes = table.index.get_level_values("size")
-        for size in set(sizes):  # a frequency among all entries of that size
-            n[sizes == size] /= n[sizes == size].sum(axis=0)
-        self.scores = np.log(n)
-
-    def word(self, word: str) -> np.ndarray:
-        """The word's score in each language."""
-        known = self.places.get((0, word))
-        if known is not None:
-            return self.scores[known]
-        spaced = f" {word} "
-        for size in range(LONGEST_GRAM, 0, -1):
-            grams = [p for i in range(len(spaced) - size + 1) if (p := self.places.get((size, spaced[i:i + size]))) is not None]
-            if grams:
-                return self.scores[grams].mean(axis=0)
-        return np.zeros(len(self.langs), "f4")
+    """Log frequencies of words and n-grams in each language.
+
+    An entry takes up room only for the languages that have it: its 64-bit key, and for each
+    of them by how much the score exceeds that of an entry the language lacks.
+    """
+
+    def __init__(self, counts: pa.Table):
+        labels = counts["lang"].combine_chunks().dictionary_encode()
+        names = labels.dictionary.to_pylist()
+        self.langs = sorted(names)
+        places = np.array([self.langs.index(name) for name in names], "u2")
+        lang = places[labels.indices.to_numpy()]
+        key, size, n = (counts[c].to_numpy() for c in ("key", "size", "n"))
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, "i8")
+        self.keys, self.starts = key[first], np.r_[first, len(key)]
+        self.owners, self.gains = lang[order], np.log1p(n[order] / SMOOTHING).astype("f4")
+        entries = np.bincount(size[order][first], minlength=LONGEST_GRAM + 1)
+        total = np.bincount(size * len(self.langs) + lang.astype("i8"), n, (LONGEST_GRAM + 1) * len(self.langs))
+        total = total.reshape(LONGEST_GRAM + 1, -1) + SMOOTHING * entries[:, None]  # of all entries of that size
+        self.lacking = np.log(SMOOTHING / np.maximum(total, SMOOTHING)).astype("f4")
+
+    def scores_of(self, words: list[str]) -> np.ndarray:
+        """Each word's score in each language: its own, or the mean of its longest known n-grams."""
+        langs, left = len(self.langs), range(len(words))
+        scores = np.zeros((len(words), langs), "f4")
+        for size in (0, *range(LONGEST_GRAM, 0, -1)):
+            if size:
+                spaced = [(i, f" {words[i]} ") for i in left]
+                grams = [(i, word[k:k + size]) for i, word in spaced for k in range(len(word) - size + 1)]
+            else:
+                grams = [(i, WHOLE + word) for i, word in enumerate(words)]
+            if not grams:
+                continue
+            keys = keys_of([gram for _, gram in grams])
+            places = np.searchsorted(self.keys, keys)
+            known = self.keys[np.minimum(places, len(self.keys) - 1)] == keys
+            places, word = places[known], np.array([i for i, _ in grams])[known]
+            held = self.starts[places + 1] - self.starts[places]
+            ends = np.cumsum(held)
+            at = np.arange(held.sum()) + np.repeat(self.starts[places] - (ends - held), held)
+            gain = np.bincount(np.repeat(word, held) * langs + self.owners[at], self.gains[at], len(words) * langs)
+            times = np.bincount(word, minlength=len(words))
+            found = np.flatnonzero(times)
+            scores[found] = self.lacking[size] + gain.reshape(-1, langs)[found] / times[found, None]
+            left = [i for i in left if not times[i]]
+            if not left:
+                break
+        return scores
 
 
 class WordScores(dict):
@@ -94,17 +129,19 @@ class WordScores(dict):
         super().__init__()
         self.model, self.matrix = model, np.empty((1 << 16, len(model.langs)), "f4")
 
-    def __missing__(self, word: str) -> int:
-        at = len(self)
-        if at == len(self.matrix):
+    def learn(self, words: list[str]) -> None:
+        start, end = len(self), len(self) + len(words)
+        while end > len(self.matrix):
             self.matrix = np.concatenate([self.matrix, np.empty_like(self.matrix)])
-        self.matrix[at] = self.model.word(word)
-        self[word] = at
-        return at
+        self.matrix[start:end] = self.model.scores_of(words)
+        self.update(zip(words, range(start, end)))
 
     def total(self, words: list[str]) -> np.ndarray:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        new = [word for word in dict.fromkeys(words) if word not in self]
+        if new:
+            self.learn(new)
         places = np.fromiter(map(self.__getitem__, words), "i8", len(words))
         return self.matrix[places].sum(axis=0, dtype=float)
 
@@ -128,7 +165,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """A model from the labelled rows of ``docs``; rows without a language teach nothing."""
     rows = docs.select(F.col(id_col), F.col(text_col), F.col(lang_col))
-    return LanguageModel(language_counts(labelled_sample(rows, id_col, lang_col, per_language), text_col, lang_col).toPandas())
+    return LanguageModel(language_counts(labelled_sample(rows, id_col, lang_col, per_language), text_col, lang_col).toArrow())
 
 
 def language_column(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:

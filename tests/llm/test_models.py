@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ def test_language_of_unseen_texts(spark):
     assert total > 100 and right > 0.97
 
 
+def test_rare_languages_keep_their_words(spark):
+    # Made-up words: many of a common language, each seen three times, and a few of a rare one.
+    r = random.Random(4)
+    common = ["".join(r.choices("abcdefghijklm", k=9)) for _ in range(30_000)]
+    rows = [(n, " ".join(common[n % 100::100]), "common", "web") for n in range(300)]
+    rows += [(300 + n, "bakelo midafe gecki", "rare", "web") for n in range(2)]
+    model = fit_language_model(plain.odd_frame(spark, rows))
+    seen = plain.odd_frame(spark, [(0, "gecki bakelo", None, "web"), (1, " ".join(common[:5]), None, "web")])
+    found = seen.select("doc_id", language_column(seen, model)["lang_pred"]).collect()
+    assert dict(map(tuple, found)) == {0: "rare", 1: "common"}
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = plain.odd_frame(spark)
     rows = docs.select("doc_id", "text", language_column(docs, fit_language_model(docs)).alias("found")).collect()
