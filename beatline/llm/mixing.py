@@ -51,7 +51,7 @@ def source_targets(sized: DataFrame, weights: DataFrame, max_repeats: int) -> Da
     )
 
 
-def queued(sized: DataFrame, targets: DataFrame) -> DataFrame:
+def queued(sized: DataFrame, targets: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Each document with ``used``: its source's words up to and including it, in shuffled order."""
     shuffled = F.pmod(F.col("place"), F.lit(1 << 40)) / float(1 << 40)
     dealt = (
@@ -68,7 +68,7 @@ def queued(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         dealt.join(earlier, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slot") == F.col("_slot")))
         .withColumn("used", F.col("earlier") + F.sum("size").over(within))
-        .select("doc_id", "source", "size", "source_size", "weight", "target", "used")
+        .select("doc_id", "source", "size", "source_size", "weight", "target", "used", *carried)
     )
 
 
@@ -96,13 +96,14 @@ def closing_time(queue: DataFrame, max_repeats: int) -> float:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source", seed: int = 1) -> DataFrame:
+                text_col: str = "text", source_col: str = "source", seed: int = 1,
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     ``weights`` has one row (``source``, ``weight`` > 0) for each source; sources without a
     row are left out.  Returns ``doc_id``, ``source``, ``size`` (words of the whole text),
     ``source_size``, ``target`` (words the source should give) and ``repeats`` (0 to
-    ``max_repeats``).  A null source is a source of its own; null texts have size 0.
+    ``max_repeats``), then the columns ``carried`` from ``docs``.  A null source is a source of its own; null texts have size 0.
     Documents that finish at the same time are taken together.  The order depends on
     ``seed`` and the ids alone, so reruns agree; repeated rows queue one behind the other.
     An empty table gives an empty result.
@@ -110,8 +111,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, id_co
     sized = stored(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.regexp_count(whole_text(text_col), F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("place")))
-    queue = stored(queued(sized, source_targets(sized, weights, max_repeats)))
+        F.xxhash64(F.lit(seed), F.col(id_col)).alias("place"), *carried))
+    queue = stored(queued(sized, source_targets(sized, weights, max_repeats), carried))
     end = closing_time(queue, max_repeats)
     taken = sum((finish_time(r) <= end).cast("int") for r in range(max_repeats))
-    return queue.select("doc_id", "source", "size", "source_size", "target", taken.alias("repeats"))
+    return queue.select("doc_id", "source", "size", "source_size", "target", taken.alias("repeats"), *carried)

@@ -7,6 +7,7 @@ lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from beatline.llm.bpe import encode_and_decode, load_tokenizer
@@ -14,14 +15,25 @@ from beatline.llm.exact_dedup import exact_duplicate_groups
 from beatline.llm.language_id import UNKNOWN, fit_language_model, language_column
 from beatline.llm.mixing import cycled_weights, mix_sources
 from beatline.llm.simhash_dedup import near_duplicates
-from beatline.llm.texts import bound_batches, read_table
+from beatline.llm.texts import bound_batches, read_table, stored
 from beatline.session import new_run_dir
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in the column ``doc_id`` of ``ids``; a null id equals a null id."""
-    chosen = ids.select(F.col("doc_id").alias("_chosen_id"))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen_id")), "left_semi")
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with ``_row``, which no two rows share and which is the same at every read.
+
+    Ids don't serve for this: they may be null or repeated.  A row read from a file has its
+    place there; other rows are stored with a number.
+    """
+    try:
+        return docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return stored(docs.select("*", F.monotonically_increasing_id().alias("_row")))
+
+
+def with_keys(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``_row`` is in ``chosen``, without it."""
+    return rows.join(chosen.select(F.col("_row").alias("_chosen")), F.col("_row") == F.col("_chosen"), "left_semi").drop("_row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,20 +51,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the longest original of each group of equal texts, on a tie the smallest id."""
-    return with_ids(docs, exact_duplicate_groups(docs).where("kept"))
+    rows = with_row_keys(docs)
+    keyed = rows.select(F.struct("doc_id", "_row").alias("_key"), "text")
+    return with_keys(rows, exact_duplicate_groups(keyed, id_col="_key").where("kept").select("doc_id._row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group linked by SimHash."""
+    """Keeps the smallest id of each group linked by SimHash; a null id comes last."""
     bound_batches(spark)
-    return with_ids(docs, near_duplicates(docs).where("doc_id <=> component_id"))
+    rows = with_row_keys(docs)
+    keyed = rows.select(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row").alias("_key"), "text")
+    return with_keys(rows, near_duplicates(keyed, id_col="_key").where("doc_id <=> component_id").select("doc_id._row"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes each document as often as its source's weight asks for: not at all, once or repeatedly."""
-    taken = mix_sources(docs, cycled_weights(docs)).where("repeats > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), "repeats")).alias("_repeat"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).select(*[docs[c] for c in docs.columns])
+    rows = with_row_keys(docs)
+    taken = mix_sources(rows, cycled_weights(docs), carried=("_row",)).where("repeats > 0").select(
+        F.col("_row").alias("_taken"), F.explode(F.sequence(F.lit(1), "repeats")).alias("_repeat"))
+    return rows.join(taken, F.col("_row") == F.col("_taken")).drop("_row", "_taken", "_repeat")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

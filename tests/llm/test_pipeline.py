@@ -47,6 +47,17 @@ def test_stages_keep_columns_and_clean_documents(spark, folders):
                 assert not {100, 101, 102, 109} & set(ids) and len(ids) == rows - 4
 
 
+def test_rows_with_null_and_repeated_ids_count_one_by_one(spark, tmp_path):
+    texts = [(None, "one text of some words"), (None, "one text of some words"), (None, "another tale entirely"), (7, "third"), (7, "third")]
+    made = plain.odd_frame(spark, [(n, text, "en", "web") for n, text in texts])
+    made.write.parquet(f"{tmp_path}/documents")
+    for docs in (made, spark.read.parquet(f"{tmp_path}/documents")):
+        for stage, rows in ((corpus_pipeline.drop_exact_duplicates, 3), (corpus_pipeline.drop_near_duplicates, 3), (corpus_pipeline.mix_to_weights, 5)):
+            kept = stage(spark, docs, str(tmp_path))
+            assert kept.columns == docs.columns and kept.count() == rows
+            assert {row.text for row in kept.select("text").collect()} == {text for _, text in texts}
+
+
 def test_whole_pipeline(spark, folders):
     for folder, rows in folders:
         found = corpus_pipeline.run(spark, folder)
