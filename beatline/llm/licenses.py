@@ -22,21 +22,26 @@ NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that name a license wherever they stand, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Opening or summary sentences by which common licenses are applied, with the license's label.
+# Opening or summary sentences by which common licenses are applied, with the license's label
+# and the words that tell it from others; a match must hold these.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission granted"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "general public"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+     "general public"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+     "lesser"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License",
+     "library"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
+    ("cc-by", "Licensed under CC BY 4.0", "cc by"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc sa"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc nc"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0", "cc nd"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
 ]
 
 
@@ -45,8 +50,8 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(text, NO_WORD, " "), " "), lambda w: w != "")
 
 
-def template_words(templates: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    return [(label, sorted({w for w in re.split(NO_WORD, text.lower()) if w})) for label, text in templates]
+def template_words(templates: list[tuple[str, str, str]]) -> list[tuple[str, list[str], list[str]]]:
+    return [(label, sorted({w for w in re.split(NO_WORD, text.lower()) if w}), own.split()) for label, text, own in templates]
 
 
 def by_frequency(docs: DataFrame, words: list[str], text_col: str) -> list[str]:
@@ -72,7 +77,7 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
         F.array_sort(F.array_distinct(F.transform(found, lambda p: labels[p]))).alias("labels")))
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, phrases: dict[str, str] | None = None,
+def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] | None = None, phrases: dict[str, str] | None = None,
                     threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licenses each document names.
 
@@ -85,14 +90,14 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     that id.  An empty table gives an empty result; other columns are ignored.
     """
     wanted = template_words(templates or TEMPLATES)
-    order = by_frequency(docs, sorted({w for _, words in wanted for w in words}), text_col)
+    order = by_frequency(docs, sorted({w for _, words, _ in wanted for w in words}), text_col)
     place = {w: i for i, w in enumerate(order)}
     index = []  # each template under the words of which a match must hold one
-    for label, words in wanted:
+    for label, words, own in wanted:
         words = sorted(words, key=place.get)
         needed = math.ceil(threshold * len(words) - 1e-9)
-        index += [(w, at, label, words, needed) for at, w in enumerate(words[:len(words) - needed + 1])]
-    prefixes = docs.sparkSession.createDataFrame(index, "word string, at int, label string, template array<string>, needed int")
+        index += [(w, at, label, words, needed, own) for at, w in enumerate(words[:len(words) - needed + 1])]
+    prefixes = docs.sparkSession.createDataFrame(index, "word string, at int, label string, template array<string>, needed int, own array<string>")
     first_words, fewest = F.lit(sorted({row[0] for row in index})), min(row[4] for row in index)
 
     text, words = lower_ascii(whole_text(text_col)), F.col("words")
@@ -112,7 +117,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
         .where(F.least(F.size("held") - F.col("held_at"), F.size("template") - F.col("at")) >= F.col("needed")))
     common = F.size(F.array_intersect("held", "template"))
     matches = (
-        candidates.withColumn("common", common).where("common >= needed")
+        candidates.withColumn("common", common).where("common >= needed AND size(array_except(own, held)) = 0")
         .groupBy("doc_id", "line")
         .agg(F.min(F.struct((-F.col("common")).alias("fewer"), (-F.col("common") / F.size("template")).alias("less"), "label")).alias("best")))
     notices = matches.groupBy(F.col("doc_id").alias("_id")).agg(
