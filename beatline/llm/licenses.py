@@ -1,10 +1,11 @@
-"""License notices by an exact set-similarity join of text lines with notice templates.
+"""License notices by an exact set-similarity join of runs of words with notice templates.
 
-A line matches a template when it holds at least ``threshold`` of the template's distinct
+A run of words matches a template when it holds at least ``threshold`` of the template's distinct
 words.  Template words are ordered by how many documents hold them, rarest first.  A
-matching line must hold one of a template's first few words (prefix filter), enough
+matching block must hold one of a template's first few words (prefix filter), enough
 template words altogether (length filter), and enough of them behind the first common one
-(positional filter).  What passes is compared in full, so no match is lost.
+(positional filter).  Blocks overlap, so each run lies in one; what passes is compared in
+full, so no match is lost.
 """
 
 from __future__ import annotations
@@ -77,17 +78,32 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
         F.array_sort(F.array_distinct(F.transform(found, lambda p: labels[p]))).alias("labels")))
 
 
+def runs(reach: int) -> Column:
+    """The shortest runs of at most ``reach`` words that match a template: ``start``, ``end`` and the words ``held``."""
+    words, template = F.col("words"), F.col("template")
+
+    def run(start: Column) -> Column:
+        window = F.slice(words, start, F.lit(reach))
+        held = F.array_intersect(template, window)
+        last = F.array_max(F.transform(held, lambda w: F.array_position(window, w)))
+        return F.struct(start.alias("start"), (start + last - 1).alias("end"), held.alias("held"))
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_contains(template, F.element_at(words, i)))
+    passing = F.filter(F.transform(starts, run), lambda m: (F.size(m["held"]) >= F.col("needed")) & (F.size(F.array_except("own", m["held"])) == 0))
+    return F.filter(passing, lambda m: ~F.exists(passing, lambda o: (
+        (o["start"] > m["start"]) & (o["end"] <= m["end"]) & (F.size(o["held"]) >= F.size(m["held"])))))
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] | None = None, phrases: dict[str, str] | None = None,
                     threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licenses each document names.
 
     Returns ``doc_id``, ``n_words``, ``base`` (places of the phrases: ``places``,
     ``first_word``, ``last_word``, ``labels``; null if there are none), ``notices`` (sorted
-    labels of the templates its lines match) and ``containment`` (the highest share of a
-    template's words that a matching line holds, else 0).  A line counts for the template
-    with which it shares the most words, then for the one it holds more of, then for the
-    first label.  Null texts count as empty.  Rows that repeat an id share the notices of
-    that id.  An empty table gives an empty result; other columns are ignored.
+    labels of the templates it matches) and ``containment`` (the highest share of a template's
+    words that a match holds, else 0).  A match is a run of words, across lines, of at most one
+    and a half times the longest template.  It is left out only where a longer match covers
+    the same words.  Null texts count as empty; rows that repeat an id count one by one.  An empty table gives an empty result; other columns are ignored.
     """
     wanted = template_words(templates or TEMPLATES)
     order = by_frequency(docs, sorted({w for _, words, _ in wanted for w in words}), text_col)
@@ -100,28 +116,39 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] | Non
     prefixes = docs.sparkSession.createDataFrame(index, "word string, at int, label string, template array<string>, needed int, own array<string>")
     first_words, fewest = F.lit(sorted({row[0] for row in index})), min(row[4] for row in index)
 
+    reach = max(math.ceil(1.5 * len([w for w in re.split(NO_WORD, t[1]) if w])) for t in templates or TEMPLATES)
     text, words = lower_ascii(whole_text(text_col)), F.col("words")
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line: F.array_intersect(F.lit(order), words_of(line))),
-        lambda line: (F.size(line) >= fewest) & F.arrays_overlap(line, first_words))
+    known = lambda block: F.array_intersect(F.lit(order), block)
+    blocks = F.filter(
+        F.transform(F.sequence(F.lit(0), F.floor((F.size(words) - 1) / reach).cast("int")), lambda n: F.struct(
+            n.alias("block"), F.slice(words, n * reach + 1, F.lit(2 * reach)).alias("words"))),
+        lambda b: F.arrays_overlap(b["words"], first_words) & (F.size(known(b["words"])) >= fewest))
     scanned = stored(
-        docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn("words", words_of(F.col("text")))
-        .select("doc_id", F.size(words).cast("long").alias("n_words"),
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
+        .withColumn("words", words_of(F.col("text")))
+        .select("row", "doc_id", F.size(words).cast("long").alias("n_words"),
                 F.when(F.contains("text", F.lit("license")), phrase_places(F.col("text"), phrases or PHRASES)).alias("base"),
-                F.when(F.arrays_overlap(words, first_words), lines).alias("lines")))
+                F.when(F.arrays_overlap(words, first_words), blocks).alias("blocks")))
 
-    held = scanned.select("doc_id", F.posexplode("lines").alias("line", "held"))
+    held = scanned.select("row", F.explode("blocks").alias("b")).select("row", "b.*").withColumn("held", known(F.col("words")))
     candidates = (
-        held.select("doc_id", "line", "held", F.posexplode("held").alias("held_at", "word"))
+        held.select("row", "block", "words", "held", F.posexplode("held").alias("held_at", "word"))
         .join(F.broadcast(prefixes), "word")  # a few rows for each template
-        .where(F.least(F.size("held") - F.col("held_at"), F.size("template") - F.col("at")) >= F.col("needed")))
-    common = F.size(F.array_intersect("held", "template"))
-    matches = (
-        candidates.withColumn("common", common).where("common >= needed AND size(array_except(own, held)) = 0")
-        .groupBy("doc_id", "line")
-        .agg(F.min(F.struct((-F.col("common")).alias("fewer"), (-F.col("common") / F.size("template")).alias("less"), "label")).alias("best")))
-    notices = matches.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.array_sort(F.collect_set("best.label")).alias("notices"), F.max(-F.col("best.less")).alias("containment"))
-    return scanned.join(notices, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+        .where(F.least(F.size("held") - F.col("held_at"), F.size("template") - F.col("at")) >= F.col("needed"))
+        .where("size(array_intersect(held, template)) >= needed AND size(array_except(own, held)) = 0")
+        .select("row", "block", "words", "label", "template", "needed", "own").distinct())
+    matches = stored(
+        candidates.select("row", "block", "label", "template", F.explode(runs(reach)).alias("run"))
+        .where(F.col("run.start") <= reach)  # later ones belong to the next block
+        .select("row", "block", "label", (F.col("block") * reach + F.col("run.start")).alias("start"),
+                (F.col("block") * reach + F.col("run.end")).alias("end"), "run.held",
+                (F.size("run.held") / F.size("template")).alias("share")))
+    longer = matches.select(F.col("row").alias("_row"), F.explode(F.array(F.col("block"), F.col("block") + 1)).alias("_block"),
+                            F.col("start").alias("_start"), F.col("end").alias("_end"), F.col("held").alias("_held"))
+    alone = matches.join(
+        longer, (F.col("row") == F.col("_row")) & (F.col("block") == F.col("_block")) & (F.col("_start") <= F.col("start"))
+        & (F.col("end") <= F.col("_end")) & (F.size("held") < F.size("_held")) & (F.size(F.array_except("held", "_held")) == 0), "left_anti")
+    notices = alone.groupBy("row").agg(F.array_sort(F.collect_set("label")).alias("notices"), F.max("share").alias("containment"))
+    return scanned.join(notices, "row", "left").select(
         "doc_id", "n_words", "base", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
         F.coalesce("containment", F.lit(0.0)).alias("containment"))
