@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from beatline.llm.bpe import encode_and_decode, load_tokenizer
 from beatline.llm.exact_dedup import exact_duplicate_groups
+from beatline.llm.filter_audit import audit_filters
 from beatline.llm.language_id import fit_language_model, held_out, language_column
 from beatline.llm.licenses import license_notices
 from beatline.llm.mixing import cycled_weights, mix_sources
+from beatline.llm.packing import pack_documents
 from beatline.llm.quality import fit_line_labels, quality_column
+from beatline.llm.resampling import resample_to_target
 from beatline.llm.secrets import KINDS, secret_spans, span_text
 from beatline.llm.simhash_dedup import near_duplicates
 from beatline.llm.substring_dedup import remove_repeated_strings
@@ -109,3 +112,21 @@ def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_resampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter of them drawn by it."""
+    drawn = resample_to_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of them."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def packing_job(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in training sequences of 2048."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), load_tokenizer(spark, tokenizer_path))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
