@@ -14,7 +14,7 @@ from beatline.session import new_run_dir
 def written(rows: DataFrame, job: str) -> DataFrame:
     """The rows as Parquet files below the shared folder, for tables with long values."""
     path = new_run_dir(rows.sparkSession, job)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

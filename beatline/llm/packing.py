@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import LongType
 
-from beatline.llm.bpe import encode_column
 from beatline.llm.ordered import along_order, written
+from beatline.llm.token_ids import bulk_encoder
 
 LENGTH = 2048
 HASHED = 256         # hashed token counts of a document
 DIMENSIONS = 3
 BITS = 16            # of each dimension in the curve's key
+PART = 256           # documents that are cut at once
 SPREAD = 4           # the curve covers this many standard deviations to either side
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -63,10 +65,18 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def packed_point(packed: pd.Series) -> pd.Series:
-    """The place of a document given as packed ids."""
-    return packed.map(lambda ids: document_point(np.frombuffer(ids, "<u4")))
+def encode_and_place(texts: Column, tokenizer: Broadcast, end_id: int, packed_as: str) -> Column:
+    """A struct of the ``ids`` of a text and ``end_id`` (packed), their number and the text's ``point``."""
+
+    @F.pandas_udf("ids binary, doc_tokens long, point array<double>")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder, rows = bulk_encoder(tokenizer.value), []
+        for text in texts:
+            ids = np.append(encoder.encode(text or ""), end_id)
+            rows.append((ids.astype(packed_as).tobytes(), len(ids), document_point(ids)))
+        return pd.DataFrame(rows, columns=["ids", "doc_tokens", "point"])
+
+    return encode(texts)
 
 
 @F.pandas_udf(LongType())
@@ -85,6 +95,19 @@ def standardised(encoded: DataFrame) -> Column:
     return F.array(*[(F.col("point")[n] - mean[n]) / (width[n] or 1.0) for n in axes])
 
 
+def cut_pieces(batch: pa.RecordBatch, length: int, packed_as: str) -> pa.RecordBatch:
+    """The pieces of all documents, cut where a sequence is full; ``before`` counts the ids of earlier documents."""
+    before, sizes = (batch[name].to_numpy() for name in ("before", "doc_tokens"))
+    starts = [np.r_[0, np.arange(length - first % length, size, length)] for first, size in zip(before, sizes)]
+    parts = [part.astype("<u4").tobytes() for ids, cuts in zip(batch["ids"], starts)
+             for part in np.split(np.frombuffer(ids.as_buffer(), packed_as), cuts[1:])]
+    document, start = np.repeat(np.arange(len(starts)), list(map(len, starts))), np.concatenate(starts)
+    place = before[document] + start
+    return pa.RecordBatch.from_pydict({
+        "doc_id": batch["doc_id"].take(pa.array(document)), "start": start, "ids": pa.array(parts, pa.binary()),
+        "doc_tokens": sizes[document], "sequence_id": place // length, "offset": place % length})
+
+
 def pack_documents(docs: DataFrame, tokenizer: Broadcast, length: int = LENGTH, end_id: int = 1,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of all documents in sequences of ``length`` ids.
@@ -98,21 +121,14 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, length: int = LENGTH,
     each other by id, null first; repeated rows are packed one by one; other columns are
     ignored; an empty table gives an empty result.
     """
-    last = F.lit(bytes(np.array([end_id], "<u4")))
-    encoded = written(
-        docs.select(F.col(id_col).alias("doc_id"), F.concat(encode_column(tokenizer)(F.col(text_col)), last).alias("ids"))
-        .withColumn("point", packed_point("ids")), "packing")
-    keyed = encoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"),
-                           curve_key(standardised(encoded)).alias("key"))
+    # Ids are moved and stored in 16 bits each where the vocabulary allows it.
+    width = 2 if max(bulk_encoder(tokenizer.value).id_of.max(), end_id) < 1 << 16 else 4
+    encoded = written(docs.select(F.col(id_col).alias("doc_id"), encode_and_place(F.col(text_col), tokenizer, end_id, f"<u{width}").alias("out"))
+                      .select("doc_id", "out.*"), "packing")
+    keyed = encoded.select("doc_id", "ids", "doc_tokens", curve_key(standardised(encoded)).alias("key"))
     placed = along_order(keyed, [F.asc("key"), F.asc("doc_id")], F.col("doc_tokens"), "packing")
 
-    def piece(sequence: Column) -> Column:
-        start = F.greatest(sequence * length - F.col("before"), F.lit(0))
-        end = F.least((sequence + 1) * length - F.col("before"), F.col("doc_tokens"))
-        return F.struct(
-            start.alias("start"), F.substring(F.col("ids"), (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")).alias("ids"),
-            sequence.alias("sequence_id"), (F.col("before") + start - sequence * length).alias("offset"))
-
-    touched = F.sequence(F.floor(F.col("before") / length), F.floor((F.col("before") + F.col("doc_tokens") - 1) / length))
-    return placed.select("doc_id", "doc_tokens", F.explode(F.transform(touched, piece)).alias("piece")).select(
-        "doc_id", "piece.start", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return placed.select("doc_id", "ids", "doc_tokens", "before").mapInArrow(
+        lambda batches: (cut_pieces(batch.slice(at, PART), length, f"<u{width}") for batch in batches for at in range(0, len(batch), PART)),
+        f"doc_id {id_type}, start long, ids binary, doc_tokens long, sequence_id long, offset long")

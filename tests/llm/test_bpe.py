@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from beatline.llm.bpe import Encoder, MergeTable, decode_slices, encode_and_decode, encode_slices, load_tokenizer, sliced, sufficient_lookahead
+from beatline.llm.token_ids import BulkEncoder
 from tests.llm import plain
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -61,3 +62,13 @@ def test_odd_documents_round_trip(spark, library):
     rows = encode_and_decode(plain.odd_frame(spark), load_tokenizer(spark, PATH)).collect()
     want = sorted((str(i), library.encode(t or "", add_special_tokens=False).ids, t or "") for i, t, *_ in docs)
     assert sorted((str(row.doc_id), np.frombuffer(row.ids, "<u4").tolist(), row.decoded) for row in rows) == want
+
+
+def test_bulk_encoder_gives_the_library_ids(library):
+    with open(PATH, encoding="utf-8") as file:
+        encoder = BulkEncoder(file.read())
+    r = random.Random(2)
+    parts = ["a", "The", " ", "\n", "\t", "é", "'ll", "<|endoftext|>", "<|endo", "-", "007", "　", "漢", "😀", "ing", "\x85", "\x1c"]
+    texts = ["", *("".join(r.choice(parts) * r.choice([1, 1, 40]) for _ in range(30)) for _ in range(300)), "b" + " " * 1_000_000 + "x"]
+    for text in texts:
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
