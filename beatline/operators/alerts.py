@@ -91,13 +91,14 @@ def district_daily_trailing_peak(counts: DataFrame) -> DataFrame:
     return counts.groupBy("district", F.to_date("event_time").alias("day")).agg(F.max("window_count").alias("peak_count"))
 
 
-def alert_payloads(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD, cooldown=COOLDOWN) -> DataFrame:
-    """Every strict alert with the messages that its count holds, one row for each.
+def counted_messages(valid: DataFrame, window=WINDOW, threshold: int = THRESHOLD, cooldown=COOLDOWN,
+                     carried: tuple[str, ...] = ()) -> DataFrame:
+    """Every alert over ``valid`` events with the messages that its count holds, one row for each.
 
     Alerts and messages are joined by district and window-long slots of time; a message can
-    belong to alerts of its own slot and of the next.  The texts are joined last, by message.
+    belong to alerts of its own slot and of the next.
     """
-    events = strict_valid_events(feed).select("partition", "offset", "timestamp", "district")
+    events = valid.select("partition", "offset", "timestamp", "district", *carried)
     breaches = threshold_breaches(district_trailing_counts(events, window), threshold)
     w = max(micros(window), 1)
     raised = throttle(breaches, key="district", time="event_time", cooldown=cooldown).select(
@@ -109,7 +110,12 @@ def alert_payloads(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD, c
     counted = placed.join(raised, (F.col("district") == F.col("_district")) & (F.col("_in") == F.col("_slot"))
                           & (F.col("_t") >= F.col("_at") - micros(window))
                           & (F.struct("_t", "partition", "offset") <= F.struct("_at", "_partition", "_offset")))
-    return counted.select("district", "alert_time", "partition", "offset") \
+    return counted.select("district", "alert_time", "partition", "offset", *carried)
+
+
+def alert_payloads(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD, cooldown=COOLDOWN) -> DataFrame:
+    """Every strict alert with the full messages behind it.  The texts are joined last, by message."""
+    return counted_messages(strict_valid_events(feed), window, threshold, cooldown) \
         .join(feed.select("partition", "offset", "value"), ["partition", "offset"]) \
         .select("district", "alert_time", "partition", "offset", "value")
 

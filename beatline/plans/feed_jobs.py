@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatline.operators import alerts as alert_ops
 from beatline.operators import events as event_ops
+from beatline.operators import asof
 from beatline.operators import serving
 from beatline.operators import windows
 from beatline.operators.cases import combined_district_counts
@@ -117,6 +118,12 @@ def alert_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.alert_payloads(_feed(spark, data_dir))
 
 
+def alert_case_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every strict alert's cases as the stored incidents described them at that moment."""
+    messages = alert_ops.counted_messages(strict_valid_events_job(spark, data_dir), carried=("case_number",))
+    return asof.alert_case_records(messages, tables.read_incidents(spark, data_dir))
+
+
 def combined_district_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per district from the stored incidents, plus live ones that they don't hold yet."""
     return combined_district_counts(tables.read_incidents(spark, data_dir), strict_valid_events_job(spark, data_dir))

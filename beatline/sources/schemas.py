@@ -49,6 +49,12 @@ FEED = _schema(
     ("offset", L), ("partition", I), ("timestamp", TimestampType()), ("topic", S), ("key", S),
     ("value", S))
 
+# Messages of a topic whose senders may lose their connection: ``timestamp`` is the sender's
+# clock, ``received_at`` the time the message reached the topic.
+DELAYED_FEED = _schema(
+    ("offset", L), ("partition", L), ("timestamp", TimestampType()), ("received_at", TimestampType()),
+    ("topic", S), ("key", S), ("value", S))
+
 # Dataset name -> (table file stem, schema).
 DATASETS = {
     "incidents": ("incidents", INCIDENTS),

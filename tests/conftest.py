@@ -9,7 +9,7 @@ import pytest
 from beatline.session import build_session
 
 TABLES = ["incidents", "arrest_records", "violence_victims", "offender_registry", "police_stations",
-          "incident_feed"]
+          "incident_feed", "delayed_feed"]
 
 
 def data_dir(name: str) -> str:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from beatline.operators import arrests, cases, correlation, feed_sql, hotspots, offenders, trends, violence
-from beatline.plans import batch_jobs, feed_jobs, incident_jobs
+from beatline.operators import arrests, asof, bursts, cases, correlation, feed_sql, hotspots, lateness, nearest, offenders, trends, violence
+from beatline.plans import batch_jobs, feed_jobs, incident_jobs, stream_jobs
 from beatline.sources import tables
+from beatline.streaming import arrest_matches
 
 from .conftest import data_dir
 from .frames import normalise
@@ -57,6 +58,11 @@ CASES = [
     (feed_jobs.combined_district_counts_job, feed_sql.COMBINED_DISTRICT_COUNTS_SQL),
     (batch_jobs.case_files_job, cases.CASE_FILES_SQL),
     (batch_jobs.violence_clearance_job, cases.VIOLENCE_CLEARANCE_SQL),
+    (incident_jobs.nearest_station_job, nearest.NEAREST_STATION_SQL),
+    (feed_jobs.alert_case_records_job, asof.ALERT_CASE_RECORDS_SQL),
+    (stream_jobs.late_feed_messages_job, lateness.LATE_FEED_MESSAGES_SQL),
+    (stream_jobs.incident_bursts_job, bursts.INCIDENT_BURSTS_SQL),
+    (stream_jobs.live_arrest_matches_job, arrest_matches.ARREST_MATCHES_SQL),
 ]
 
 
