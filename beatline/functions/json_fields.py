@@ -59,13 +59,18 @@ def as_text(value: Column, json: Column, message: Column, key: str) -> Column:
     """A JSON value as text: strings unchanged, anything else as the ``message`` spells it.
 
     ``json`` is the value's compact JSON text.  Parsing drops the spelling of numbers
-    (``7.0``), so it is looked up in the message, behind ``key``.  Objects and arrays keep
-    the order of their keys, not their white space.
+    (``7.0``), so it is looked up behind ``key`` in the message, from which nested objects
+    and arrays are taken out first.  Objects and arrays keep the order of their keys, not
+    their white space.
     """
-    spelled = F.regexp_extract_all(message, F.lit(f'"{re.escape(key)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(spelled, lambda number: number.try_cast("double") == json.try_cast("double"))
+    # Keys stay, text values go: every remaining brace or bracket is one of structure.
+    text = r'"(?:[^"\\]++|\\.)*+"'
+    bare = F.regexp_replace(F.regexp_extract(message, r"(?s)^\s*\{(.*)\}\s*$", 1), rf"({text}\s*:)|{text}", "$1")
+    openings = F.sequence(F.lit(0), F.regexp_count(bare, F.lit(r"[\[{]")))
+    flat = F.aggregate(openings, bare, lambda rest, _: F.regexp_replace(rest, r"[\[{][^\[\]{}]*[\]}]", "null"))  # from the inside out
+    spelled = F.regexp_extract_all(flat, F.lit(f'"{re.escape(key)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     return F.when(json.startswith('"'), F.try_variant_get(value, "$", "string")) \
-        .when(json.rlike("^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), json)) \
+        .when(json.rlike("^-?[0-9]"), F.coalesce(F.try_element_at(spelled, F.lit(-1)), json)) \
         .when(json.rlike(r"^[\[{]"), F.get_json_object(message, _path(key))) \
         .when(json != "null", json)
 

@@ -30,14 +30,15 @@ MESSAGE_COLUMNS = ["partition", "offset", "timestamp"]
 def decoded(feed: DataFrame) -> DataFrame:
     """The feed with ``_event`` (the message as a variant) and ``_is_object``.
 
-    Each message is parsed exactly once.  The parse is emitted through a
+    Each message is parsed and checked exactly once.  Both steps are emitted through a
     one-element ``explode`` (a generator), which the optimiser does not inline
     into the later projections and filters the way it inlines a plain column;
-    otherwise every field lookup and the validity filter would parse again.
+    otherwise every field lookup and the validity filter would repeat them.
     """
     configure_session(feed.sparkSession)
-    parsed = feed.select("*", F.explode(F.array(F.try_parse_json(checked_message(F.col("value"))))).alias("_message"))
-    parsed = parsed.withColumn("_event", decode_event(F.col("_message"), F.col("value"))).drop("_message")
+    once = lambda value: F.explode(F.array(value))
+    parsed = feed.select("*", once(F.try_parse_json(checked_message(F.col("value")))).alias("_message"))
+    parsed = parsed.select("*", once(decode_event(F.col("_message"), F.col("value"))).alias("_event")).drop("_message")
     return parsed.withColumn("_is_object", is_json_object(F.col("_event")))
 
 

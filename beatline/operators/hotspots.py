@@ -50,8 +50,8 @@ def fit_input(located: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(stable)
 
 
-def fit_centres(points: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 20,
-                tol: float = 1e-4) -> list[tuple[float, float]]:
+def fit_centres(points: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 1000,
+                tol: float = 1e-9) -> list[tuple[float, float]]:
     """Fit MLlib k-means on ``fit_input`` rows and return the centres sorted by
     (latitude, longitude).  Only the ``k`` centres reach the driver."""
     if points.isEmpty():
@@ -60,28 +60,30 @@ def fit_centres(points: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 2
     return sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
 
 
-def refine_centres(located: DataFrame, centres: list[tuple[float, float]], max_rounds: int = 200,
-                   settle: float = 1e-12) -> list[tuple[float, float]]:
-    """Lloyd rounds from ``centres`` until no centre moves more than ``settle``.
+def refine_centres(located: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """Lloyd rounds from ``centres`` until every centre is the mean of the points nearest to it.
 
-    A centre that attracts no point keeps its place.  Returns centres sorted by
-    (latitude, longitude).  Centres that still move after ``max_rounds`` are an error:
-    their labels would not be consistent.
+    Equal points are counted once for all rounds.  Each round lowers the sum of squared
+    distances, so groupings don't come back and the rounds end by themselves; should rounding
+    make centres swing between places a hair apart, the first repetition ends them.  A centre
+    that attracts no point keeps its place.  Returns centres sorted by (latitude, longitude).
     """
-    centres = sorted(centres)
+    centres, seen = sorted(centres), set()
     if not centres:
         return centres
-    for _ in range(max_rounds):
-        labelled = located.select("latitude", "longitude", nearest_centre(
-            F.col("latitude"), F.col("longitude"), centres).alias("cluster_id"))
-        means = {r["cluster_id"]: (float(r["lat"]), float(r["lon"])) for r in labelled.groupBy("cluster_id")
-                 .agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon")).collect()}
-        moved = [means.get(i, c) for i, c in enumerate(centres)]
-        shift = max(max(abs(a[0] - b[0]), abs(a[1] - b[1])) for a, b in zip(moved, centres))
-        centres = sorted(moved)
-        if shift <= settle:
-            return centres
-    raise RuntimeError(f"hotspot centres still move by {shift} after {max_rounds} rounds")
+    points = located.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        while tuple(centres) not in seen:
+            seen.add(tuple(centres))
+            labelled = points.withColumn("cluster_id", nearest_centre(F.col("latitude"), F.col("longitude"), centres))
+            mean = lambda name: (F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name)
+            means = {r["cluster_id"]: (r["latitude"], r["longitude"])
+                     for r in labelled.groupBy("cluster_id").agg(mean("latitude"), mean("longitude")).collect()}
+            # Sums of fractions depend a little on their order; what is left after rounding doesn't.
+            centres = sorted(tuple(round(v, 12) for v in means.get(i, c)) for i, c in enumerate(centres))
+    finally:
+        points.unpersist()
+    return centres
 
 
 def nearest_centre(lat: F.Column, lon: F.Column, centres: list[tuple[float, float]]) -> F.Column:
@@ -99,12 +101,12 @@ def assign_hotspots(located: DataFrame, centres: list[tuple[float, float]]) -> D
                           nearest_centre(F.col("latitude"), F.col("longitude"), centres).alias("cluster_id"))
 
 
-def hotspot_clusters(incidents: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 20,
-                     tol: float = 1e-4) -> DataFrame:
+def hotspot_clusters(incidents: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 1000,
+                     tol: float = 1e-9) -> DataFrame:
     """id, latitude, longitude, cluster_id for every located incident row."""
     located = located_incidents(incidents)
-    # One cached copy serves the fit and the refinement rounds (MLlib does not
-    # cache an input that is already cached); the labels come from a fresh pass.
+    # One cached copy serves the fit and the refinement (MLlib does not cache an input
+    # that is already cached); the labels come from a fresh pass.
     points = fit_input(located).persist()
     try:
         centres = refine_centres(points, fit_centres(points, k, seed, max_iter, tol))

@@ -134,3 +134,13 @@ def test_each_message_is_parsed_once(spark):
                   events.lenient_event_districts(feed)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("parseJson(") == 1
+
+
+def test_numbers_keep_the_spelling_of_their_own_field(spark):
+    # Made-up messages: the same key again, nested or behind, with another spelling.
+    fields = '"CASE NUMBER": "J", "DATE": "d", "BLOCK": "b", "PRIMARY TYPE": "p", "ARREST": "false", "LATITUDE": %s, "LONGITUDE": "1"'
+    values = ['{"DISTRICT": 7.0, "NOTES": {"DISTRICT": 7}, ' + fields % "41.80" + "}", '{"NOTES": [{"DISTRICT": 7.00}], "DISTRICT": 7, ' + fields % "4e1" + "}",
+              '{"DISTRICT": 7.00, "DISTRICT": 7.0, ' + fields % '"x"' + "}"]
+    rows = [(n, 0, None, "t", None, value) for n, value in enumerate(values)]
+    got = events.strict_valid_events(spark.createDataFrame(rows, schemas.FEED)).orderBy("offset").collect()
+    assert [(row.district, row.latitude) for row in got] == [("7.0", "41.80"), ("7", "4e1"), ("7.0", "x")]
