@@ -112,6 +112,7 @@ FROM walk JOIN nx USING (district, rn)
 DISTRICT_TRAILING_COUNTS_SQL = trailing_counts_sql(STRICT_VALID_EVENTS_SQL)
 THRESHOLD_BREACHES_SQL = breaches_sql(STRICT_VALID_EVENTS_SQL)
 STRICT_ALERTS_SQL = alerts_sql(STRICT_VALID_EVENTS_SQL)
+DELAYED_ALERTS_SQL = alerts_sql(STRICT_VALID_EVENTS_SQL.replace("incident_feed", "delayed_feed"))
 LENIENT_ALERTS_SQL = alerts_sql(LENIENT_EVENT_DISTRICTS_SQL)
 
 ALERT_DOCUMENTS_SQL = f"""

@@ -62,6 +62,7 @@ CASES = [
     (feed_jobs.alert_case_records_job, asof.ALERT_CASE_RECORDS_SQL),
     (stream_jobs.late_feed_messages_job, lateness.LATE_FEED_MESSAGES_SQL),
     (stream_jobs.incident_bursts_job, bursts.INCIDENT_BURSTS_SQL),
+    (stream_jobs.settled_district_alerts_job, feed_sql.DELAYED_ALERTS_SQL),
     (stream_jobs.live_arrest_matches_job, arrest_matches.ARREST_MATCHES_SQL),
 ]
 

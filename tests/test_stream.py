@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatline.operators import alerts
 from beatline.sources import schemas, stores
-from beatline.streaming import alert_stream, feed_stream
+from beatline.streaming import alert_stream, feed_stream, settled_alerts
 
 T0 = datetime(2024, 6, 1, tzinfo=timezone.utc)
 END = "replay-end"
@@ -101,6 +101,24 @@ def test_stream_equals_batch(spark, scratch, validation):
     assert docs.count() == streamed.count()
 
 
+@pytest.mark.parametrize("chunks", [1, 3, 7])
+def test_alerts_with_hour_late_messages_settle_in_any_split(spark, scratch, chunks):
+    # Made-up feed: eight messages of district 3 arrive an hour late, after everything else.
+    late = [(900 + n, 0, T0 + timedelta(seconds=30 + n), "incidents", None, message("3")) for n in range(8)]
+    rows = [*feed_rows(), (800, 0, T0 + timedelta(hours=1), "incidents", None, message("4"))]
+    store = stores.Store(folder=f"{scratch}/stores")
+    parts = [rows[n::chunks] for n in range(chunks)] + [late[:4], late[4:]]
+    for index, part in enumerate(parts):
+        stage(spark, part, f"{scratch}/source", index)
+    messages = feed_stream.read_feed_stream(spark, f"{scratch}/source/chunk-*", max_per_trigger=1)
+    alert_stream.start_alert_query(messages, store, f"{scratch}/chk", lateness="30 seconds", **RULE).awaitTermination()
+    settled_alerts.start_event_log(messages, f"{scratch}/log", f"{scratch}/log_chk").awaitTermination()
+    got = settled_alerts.settle_alerts(settled_alerts.read_event_log(spark, f"{scratch}/log"), store, timedelta(seconds=30), **RULE)
+    want = alerts.alert_table_rows(alerts.strict_alerts(spark.createDataFrame(rows + late, schemas.FEED), **RULE))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.where("district = '3'").count() > 0
+
+
 def test_delivery_is_idempotent_per_batch(spark, scratch):
     store = stores.Store(folder=scratch)
     feed = spark.createDataFrame(feed_rows(), schemas.FEED)
