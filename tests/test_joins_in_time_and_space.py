@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from beatline.operators import asof, bursts, lateness, nearest
+from beatline.operators import asof, bursts, density, lateness, nearest
 from beatline.plans import stream_jobs
 from beatline.sources import schemas
 from beatline.streaming import arrest_matches, batch_log
@@ -119,3 +120,38 @@ def test_arrests_match_whichever_side_comes_first(spark, scratch):
             read = lambda kind, schema: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/{kind}/*")
             arrest_matches.start_match_query(read("i", schemas.INCIDENTS), read("a", schemas.ARRESTS), f"{root}/out", f"{root}/chk").awaitTermination()
         assert sorted((row.id, row.cb_no) for row in arrest_matches.read_matches(spark, f"{root}/out").collect()) == [(1, "x"), (1, "z")]
+
+
+def plain_hotspots(rows: list[tuple[float, float]], radius: float, least: int) -> list[tuple]:
+    copies = Counter(rows)
+    points = list(copies)
+    near = [[j for j, q in enumerate(points) if (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2 <= radius ** 2] for p in points]
+    core, group = [sum(copies[points[j]] for j in n) >= least for n in near], {}
+    order = sorted((i for i in range(len(points)) if core[i]), key=lambda i: (points[i][1], points[i][0]))
+    for start in order:
+        if start not in group:
+            number, todo = len(set(group.values())), [start]
+            while todo:
+                i = todo.pop()
+                if i not in group:
+                    group[i] = number
+                    todo += [j for j in near[i] if core[j]]
+    away = lambda i, j: (points[i][0] - points[j][0]) ** 2 + (points[i][1] - points[j][1]) ** 2
+    border = [min(((away(i, j), group[j]) for j in near[i] if core[j]), default=(0, None))[1] for i in range(len(points))]
+    return [(*p, core[i], group.get(i, border[i])) for i, p in enumerate(points)]
+
+
+@pytest.mark.parametrize("seed,size", [(1, 300), (2, 300), (3, 7000), (4, 3)])
+def test_density_hotspots_match_a_plain_version(spark, seed, size):
+    r = random.Random(seed)
+    centres = [(r.uniform(-2e4, 2e4), r.uniform(-2e4, 2e4)) for _ in range(6)]
+    points = []
+    for _ in range(min(size, 700)):
+        x, y = r.choice(centres)
+        points.append((round(r.gauss(x, 700), -1), round(r.gauss(y, 700), -1)))
+    points += [points[0]] * (size - len(points))  # one place with most rows
+    rows = [(n, x, y) for n, (x, y) in enumerate(points)] + [(-1, None, 1.0), (-2, 1.0, math.inf)]
+    got = density.density_hotspots(spark.createDataFrame(rows, "id long, x_coordinate double, y_coordinate double")).collect()
+    want = {row[:2]: row[2:] for row in plain_hotspots(points, 660.0, max(5, -(-size // 1000)))}
+    assert len(got) == size
+    assert {(row.x_coordinate, row.y_coordinate): (row.is_core, row.hotspot_id) for row in got} == want
