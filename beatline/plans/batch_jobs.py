@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatline.operators import arrests as arrest_ops
 from beatline.operators import cases
+from beatline.operators import charges
 from beatline.operators import correlation as corr_ops
 from beatline.operators import offenders as offender_ops
 from beatline.operators import trends as trend_ops
@@ -193,3 +194,9 @@ def case_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def violence_clearance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of homicide and shooting cases per district that led to an arrest."""
     return cases.violence_clearance(tables.read_violence(spark, data_dir), tables.read_arrests(spark, data_dir))
+
+
+def charges_by_crime_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which charges the arrests for each type of crime lead to, and how often as a felony."""
+    configure_session(spark)
+    return charges.charges_by_crime_type(tables.read_incidents(spark, data_dir), tables.read_arrests(spark, data_dir))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from beatline.operators import alerts as alert_ops
 from beatline.operators import events as event_ops
 from beatline.operators import asof
+from beatline.operators import rollups
 from beatline.operators import serving
 from beatline.operators import windows
 from beatline.operators.cases import combined_district_counts
-from beatline.session import configure_session
+from beatline.session import configure_session, new_run_dir
 from beatline.sources import csv_exports, tables
 
 
@@ -124,6 +125,13 @@ def alert_case_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.alert_case_records(messages, tables.read_incidents(spark, data_dir))
 
 
+def weekly_feed_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cases and delays per district and week, from stored daily summaries alone."""
+    path = new_run_dir(spark, "daily_summaries")
+    rollups.daily_summaries(strict_valid_events_job(spark, data_dir)).write.parquet(path)
+    return rollups.weekly_rollup(spark.read.parquet(path))
+
+
 def combined_district_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per district from the stored incidents, plus live ones that they don't hold yet."""
     return combined_district_counts(tables.read_incidents(spark, data_dir), strict_valid_events_job(spark, data_dir))

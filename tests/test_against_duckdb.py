@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from beatline.operators import arrests, asof, bursts, cases, correlation, feed_sql, hotspots, lateness, nearest, offenders, trends, violence
+from beatline.operators import arrests, asof, bursts, cases, charges, correlation, feed_sql, hotspots, lateness, nearest, offenders, trends, violence
 from beatline.plans import batch_jobs, feed_jobs, incident_jobs, stream_jobs
 from beatline.sources import tables
 from beatline.streaming import arrest_matches
@@ -58,6 +58,7 @@ CASES = [
     (feed_jobs.combined_district_counts_job, feed_sql.COMBINED_DISTRICT_COUNTS_SQL),
     (batch_jobs.case_files_job, cases.CASE_FILES_SQL),
     (batch_jobs.violence_clearance_job, cases.VIOLENCE_CLEARANCE_SQL),
+    (batch_jobs.charges_by_crime_type_job, charges.CHARGES_BY_CRIME_TYPE_SQL),
     (incident_jobs.nearest_station_job, nearest.NEAREST_STATION_SQL),
     (feed_jobs.alert_case_records_job, asof.ALERT_CASE_RECORDS_SQL),
     (stream_jobs.late_feed_messages_job, lateness.LATE_FEED_MESSAGES_SQL),

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from beatline.operators import asof, bursts, density, lateness, nearest
+from beatline.operators import asof, bursts, density, lateness, near_repeats, nearest
 from beatline.plans import stream_jobs
 from beatline.sources import schemas
 from beatline.streaming import arrest_matches, batch_log
@@ -155,3 +155,34 @@ def test_density_hotspots_match_a_plain_version(spark, seed, size):
     want = {row[:2]: row[2:] for row in plain_hotspots(points, 660.0, max(5, -(-size // 1000)))}
     assert len(got) == size
     assert {(row.x_coordinate, row.y_coordinate): (row.is_core, row.hotspot_id) for row in got} == want
+
+
+def test_near_repeats_match_counted_pairs_and_shuffles(spark):
+    r, rows = random.Random(8), []
+    for n in range(160):
+        kind, x, y, day = r.choice(["A", "A", "B", None]), r.uniform(0, 15000), r.uniform(0, 15000), r.randint(0, 200)
+        rows.append((n, kind, x, y, day))
+        if kind == "A" and n % 4 == 0:  # a repeat close by, a few days later
+            rows.append((1000 + n, kind, x + 100, y, day + r.randint(0, 5)))
+        if n % 10 == 0:  # a revision and a copy
+            rows += [(n, kind, x + 50, y, day), (n, kind, x, y, day)]
+    rows += [(5000, "C", 0.0, 0.0, 1), (5001, "D", 0.0, 0.0, 1), (5002, "D", 0.0, 1.0, 2)]
+    text = lambda day: (datetime(2024, 1, 1) + timedelta(days=day)).strftime("%m/%d/%Y %I:%M:%S %p")
+    frame = spark.createDataFrame([(*row[:4], text(row[4])) for row in rows], "id long, primary_type string, x_coordinate double, y_coordinate double, date string")
+    got = {row.primary_type: row for row in near_repeats.near_repeat_test(frame).collect()}
+    assert set(got) == {"A", "B", "C", "D", None}
+    for kind, found in got.items():
+        crimes = sorted({row for row in rows if row[1] == kind})
+        pairs = [(a, b) for i, a in enumerate(crimes) for b in crimes[:i] if a[0] != b[0]]
+        space = [math.dist(a[2:4], b[2:4]) <= 1000 for a, b in pairs]
+        soon = [abs(a[4] - b[4]) <= 14 for a, b in pairs]
+        both = sum(s and t for s, t in zip(space, soon))
+        assert (found.crime_count, found.near_pairs) == (len(crimes), both)
+        assert found.expected_pairs == pytest.approx(sum(space) * sum(soon) / len(pairs) if pairs else 0)
+        place = {crime: n for n, crime in enumerate(crimes)}
+        close, reached = [(place[a], place[b]) for (a, b), s in zip(pairs, space) if s], 0
+        for _ in range(400):
+            days = r.sample([crime[4] for crime in crimes], len(crimes))
+            reached += sum(abs(days[a] - days[b]) <= 14 for a, b in close) >= both
+        assert found.p_value == pytest.approx(reached / 400, abs=0.1)
+    assert got["A"].p_value < 0.01
