@@ -52,7 +52,8 @@ def words_of(text: Column) -> Column:
 
 
 def template_words(templates: list[tuple[str, str, str]]) -> list[tuple[str, list[str], list[str]]]:
-    return [(label, sorted({w for w in re.split(NO_WORD, text.lower()) if w}), own.split()) for label, text, own in templates]
+    """Label, words in order and telling words of each template."""
+    return [(label, [w for w in re.split(NO_WORD, text.lower()) if w], own.split()) for label, text, own in templates]
 
 
 def by_frequency(docs: DataFrame, words: list[str], text_col: str) -> list[str]:
@@ -78,18 +79,33 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
         F.array_sort(F.array_distinct(F.transform(found, lambda p: labels[p]))).alias("labels")))
 
 
-def runs(reach: int) -> Column:
-    """The shortest runs of at most ``reach`` words that match a template: ``start``, ``end`` and the words ``held``."""
+def words_in_order(words: Column, phrase: Column) -> Column:
+    """How many words of ``phrase`` stand in ``words`` in the same order (longest common subsequence)."""
+    def after(best: Column, word: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.size(phrase)), F.array(F.lit(0)), lambda row, at: F.concat(row, F.array(F.greatest(
+            F.element_at(row, -1), F.element_at(best, at + 1),
+            F.element_at(best, at) + (F.element_at(phrase, at) == word).cast("int")))))
+    return F.element_at(F.aggregate(words, F.array_repeat(F.lit(0), F.size(phrase) + 1), after), -1)
+
+
+def runs() -> Column:
+    """The shortest runs of words that match a template: ``start``, ``end`` and the words ``held``.
+
+    A run has at most half as many words again as its template, and enough of them in the
+    template's order.
+    """
     words, template = F.col("words"), F.col("template")
+    reach = F.ceil(1.5 * F.size("phrase")).cast("int")
 
     def run(start: Column) -> Column:
-        window = F.slice(words, start, F.lit(reach))
+        window = F.slice(words, start, reach)
         held = F.array_intersect(template, window)
         last = F.array_max(F.transform(held, lambda w: F.array_position(window, w)))
         return F.struct(start.alias("start"), (start + last - 1).alias("end"), held.alias("held"))
 
     starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_contains(template, F.element_at(words, i)))
-    passing = F.filter(F.transform(starts, run), lambda m: (F.size(m["held"]) >= F.col("needed")) & (F.size(F.array_except("own", m["held"])) == 0))
+    passing = F.filter(F.transform(starts, run), lambda m: (F.size(m["held"]) >= F.col("needed")) & (F.size(F.array_except("own", m["held"])) == 0)
+                       & (words_in_order(F.slice(words, m["start"], m["end"] - m["start"] + 1), F.col("phrase")) >= F.col("needed")))
     return F.filter(passing, lambda m: ~F.exists(passing, lambda o: (
         (o["start"] > m["start"]) & (o["end"] <= m["end"]) & (F.size(o["held"]) >= F.size(m["held"])))))
 
@@ -102,21 +118,21 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] | Non
     ``first_word``, ``last_word``, ``labels``; null if there are none), ``notices`` (sorted
     labels of the templates it matches) and ``containment`` (the highest share of a template's
     words that a match holds, else 0).  A match is a run of words, across lines, of at most one
-    and a half times the longest template.  It is left out only where a longer match covers
+    and a half times its template's length, with as many words in the template's order.  It is left out only where a longer match covers
     the same words.  Null texts count as empty; rows that repeat an id count one by one.  An empty table gives an empty result; other columns are ignored.
     """
     wanted = template_words(templates or TEMPLATES)
     order = by_frequency(docs, sorted({w for _, words, _ in wanted for w in words}), text_col)
     place = {w: i for i, w in enumerate(order)}
     index = []  # each template under the words of which a match must hold one
-    for label, words, own in wanted:
-        words = sorted(words, key=place.get)
+    for label, phrase, own in wanted:
+        words = sorted(set(phrase), key=place.get)
         needed = math.ceil(threshold * len(words) - 1e-9)
-        index += [(w, at, label, words, needed, own) for at, w in enumerate(words[:len(words) - needed + 1])]
-    prefixes = docs.sparkSession.createDataFrame(index, "word string, at int, label string, template array<string>, needed int, own array<string>")
+        index += [(w, at, label, words, needed, own, phrase) for at, w in enumerate(words[:len(words) - needed + 1])]
+    prefixes = docs.sparkSession.createDataFrame(index, "word string, at int, label string, template array<string>, needed int, own array<string>, phrase array<string>")
     first_words, fewest = F.lit(sorted({row[0] for row in index})), min(row[4] for row in index)
 
-    reach = max(math.ceil(1.5 * len([w for w in re.split(NO_WORD, t[1]) if w])) for t in templates or TEMPLATES)
+    reach = max(math.ceil(1.5 * len(phrase)) for _, phrase, _ in wanted)
     text, words = lower_ascii(whole_text(text_col)), F.col("words")
     known = lambda block: F.array_intersect(F.lit(order), block)
     blocks = F.filter(
@@ -136,9 +152,9 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] | Non
         .join(F.broadcast(prefixes), "word")  # a few rows for each template
         .where(F.least(F.size("held") - F.col("held_at"), F.size("template") - F.col("at")) >= F.col("needed"))
         .where("size(array_intersect(held, template)) >= needed AND size(array_except(own, held)) = 0")
-        .select("row", "block", "words", "label", "template", "needed", "own").distinct())
+        .select("row", "block", "words", "label", "template", "needed", "own", "phrase").distinct())
     matches = stored(
-        candidates.select("row", "block", "label", "template", F.explode(runs(reach)).alias("run"))
+        candidates.select("row", "block", "label", "template", F.explode(runs()).alias("run"))
         .where(F.col("run.start") <= reach)  # later ones belong to the next block
         .select("row", "block", "label", (F.col("block") * reach + F.col("run.start")).alias("start"),
                 (F.col("block") * reach + F.col("run.end")).alias("end"), "run.held",

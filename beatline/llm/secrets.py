@@ -4,9 +4,9 @@ A password assignment, an access key id or a long hexadecimal string is reported
 it stands.  An account name, a random-looking string or a web address is no secret by
 itself.  Such weak parts are reported only if a complementary part stands within ``scope``
 characters, from the end of the one to the start of the other: a secret next to an
-identifier or an endpoint, or the other way round.  The parts of a document are joined by
-intervals: both ends of each are filed under slots of ``scope`` characters and compared
-with the facing ends in the same slot and the next.
+identifier or an endpoint, or the other way round.  Parts that overlap, such as a key inside
+a web address, are no distance apart.  The parts of a document are joined by intervals, filed
+under slots of ``scope`` characters.
 """
 
 from __future__ import annotations
@@ -75,17 +75,16 @@ def linked_parts(spans: DataFrame, scope: int) -> DataFrame:
     """The weak spans that have a complementary part within ``scope`` characters."""
     parts = F.lit([kind.part for kind in KINDS])
     placed = spans.withColumn("part", parts[F.col("kind")])
-    # A gap lies between a span's start and the end of an earlier one, or its end and the start of a later one.
-    side = lambda before, point, *slots: [F.struct(F.lit(before).alias("before"), F.col(point).alias("point"),
-                                                   (F.floor(F.col(point) / scope) + slot).alias("slot")) for slot in slots]
-    others = placed.select(F.col("row").alias("_row"), F.col("part").alias("_part"),
-                           F.explode(F.array(*side(True, "end", 0, 1), *side(False, "start", 0, -1))).alias("_at"))
+    # Each span is filed under all slots that it touches, a weak one also under those within its scope.
+    slots = lambda reach: F.explode(F.sequence(F.floor((F.col("start") - reach) / scope), F.floor((F.col("end") + reach) / scope)))
+    others = placed.select(F.col("row").alias("_row"), F.col("part").alias("_part"), F.col("start").alias("_start"),
+                           F.col("end").alias("_end"), slots(0).alias("_slot"))
     complementary = (F.col("part") != F.col("_part")) & ((F.col("part") == SECRET) | (F.col("_part") == SECRET))
-    gap = F.when(F.col("at.before"), F.col("at.point") - F.col("_at.point")).otherwise(F.col("_at.point") - F.col("at.point"))
+    gap = F.greatest("start", "_start") - F.least("end", "_end")  # below zero where they overlap
     weak = [n for n, kind in enumerate(KINDS) if not kind.strong]
-    return placed.where(F.col("kind").isin(weak)).withColumn("at", F.explode(F.array(*side(True, "start", 0), *side(False, "end", 0)))).join(
-        others, (F.col("row") == F.col("_row")) & (F.col("at.slot") == F.col("_at.slot")) & (F.col("at.before") == F.col("_at.before"))
-        & complementary & gap.between(0, scope), "left_semi").select(*spans.columns).distinct()
+    return placed.where(F.col("kind").isin(weak)).withColumn("slot", slots(scope)).join(
+        others, (F.col("row") == F.col("_row")) & (F.col("slot") == F.col("_slot")) & complementary & (gap <= scope), "left_semi") \
+        .select(*spans.columns).distinct()
 
 
 def secret_spans(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
