@@ -13,6 +13,7 @@ from beatline.operators import arrests as arrest_ops
 from beatline.operators import cases
 from beatline.operators import charges
 from beatline.operators import correlation as corr_ops
+from beatline.operators import linkage
 from beatline.operators import offenders as offender_ops
 from beatline.operators import trends as trend_ops
 from beatline.operators import violence as violence_ops
@@ -111,6 +112,12 @@ def block_districts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return offender_ops.block_districts(_incidents(spark, data_dir))
 
 
+def registry_linkage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry entries grouped by person, though names or details are written differently."""
+    configure_session(spark)
+    return linkage.link_registry(tables.read_offenders(spark, data_dir))
+
+
 def offenders_with_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry entries placed in a district through their home block."""
     incidents = _incidents(spark, data_dir)
