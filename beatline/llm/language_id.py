@@ -24,8 +24,8 @@ LONGEST_GRAM = 5
 WHOLE = "="         # marks a whole word among n-grams, which hold letters and spaces only
 SMOOTHING = 0.1     # added to every count
 SPARK_SEED = 42     # of Spark's xxhash64
-# The model is fitted on about this many texts of each language, chosen by a hash of their
-# id.  This bounds its size; rare languages keep all their words.
+# The model is fitted on about this many texts of each language, chosen by a hash.  This
+# bounds its size; every word and n-gram of the chosen texts is kept.
 TEXTS_PER_LANGUAGE = 4000
 SLICE_WORDS = 20_000
 REMEMBERED_WORDS = 200_000
@@ -34,10 +34,13 @@ REMEMBERED_WORDS = 200_000
 def labelled_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, the same ones on every run; null labels go.
 
-    The labels are counted on the driver: a model has a column for each of them anyway.
+    Rows are chosen by a hash of their id and other columns, so rows without an id are chosen
+    one by one too.  Rows that are equal throughout stay or go together.  The labels are
+    counted on the driver: a model has a column for each of them anyway.
     """
     counts = rows.where(F.col(label_col).isNotNull()).groupBy(label_col).count().collect()
-    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
+    others = [c for c in rows.columns if c not in (id_col, label_col)]
+    place = F.pmod(F.xxhash64(id_col, *others), F.lit(1 << 30)) / float(1 << 30)
     chosen = F.lit(False)
     for label, n in counts:
         chosen |= (F.col(label_col) == F.lit(label)) & (place < per_label / n)
@@ -60,7 +63,7 @@ def language_counts(sample: DataFrame, text_col: str = "text", lang_col: str = "
     found = words.select("lang", F.lit(0).alias("size"), "n", F.concat(F.lit(WHOLE), "word").alias("gram"))
     for part in grams:
         found = found.unionByName(part)
-    counts = found.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).where("n > 1 OR size = 1")
+    counts = found.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
     return counts.select("lang", F.col("size").cast("byte"), F.xxhash64("gram").alias("key"), F.col("n").cast("float"))
 
 

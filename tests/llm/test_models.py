@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatline.llm import jobs
-from beatline.llm.language_id import UNKNOWN, fit_language_model, language_column
+from beatline.llm.language_id import UNKNOWN, fit_language_model, labelled_sample, language_column
 from beatline.llm.mixing import cycled_weights, mix_sources
 from tests.conftest import data_dir
 from tests.llm import plain
@@ -27,13 +27,20 @@ def test_rare_languages_keep_their_words(spark):
     r = random.Random(4)
     common = ["".join(r.choices("abcdefghijklm", k=9)) for _ in range(30_000)]
     rows = [(n, " ".join(common[n % 100::100]), "common", "web") for n in range(300)]
-    rows += [(300 + n, "bakelo midafe gecki", "rare", "web") for n in range(2)]
+    rows += [(300 + n, "bakelo midafe gecki", "rare", "web") for n in range(1)]
     model = fit_language_model(plain.odd_frame(spark, rows))
     seen = plain.odd_frame(spark, [(0, "gecki bakelo", None, "web"), (1, " ".join(common[:5]), None, "web")])
     found = seen.select("doc_id", language_column(seen, model)["lang_pred"]).collect()
     assert dict(map(tuple, found)) == {0: "rare", 1: "common"}
 
 
+def test_sample_of_rows_without_id(spark):
+    rows = [(None, f"text {n}", "en" if n % 50 else "rare", "web") for n in range(5000)]
+    docs = plain.odd_frame(spark, rows).select("doc_id", "text", "lang")
+    sizes = dict(map(tuple, labelled_sample(docs, "doc_id", "lang", 200).groupBy("lang").count().collect()))
+    assert 120 < sizes["en"] < 300 and sizes["rare"] == 100
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = plain.odd_frame(spark)
     rows = docs.select("doc_id", "text", language_column(docs, fit_language_model(docs)).alias("found")).collect()
