@@ -116,6 +116,7 @@ def compared_pieces(pieces: DataFrame, length: int) -> DataFrame:
             yield compare(pd.concat(held, ignore_index=True))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["anchor", "piece"])  # a repeated row brings its pieces again
         buffer, sizes = b"".join(map(bytes, rows["content"])), rows["content"].map(len).to_numpy("i8")
         ends = np.cumsum(sizes)
         within = np.arange(len(buffer)) - np.repeat(ends - sizes, sizes)
@@ -145,7 +146,7 @@ def counted_strings(pieces: DataFrame, length: int) -> DataFrame:
     single = pieces.select("anchor", "piece", "copies", "content").mapInPandas(
         strings, "anchor long, piece long, copies long, low int, string binary")
     often = single.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    return single.join(often, "string", "left_semi").select("anchor", "piece", "low", F.col("low").alias("high"))
+    return single.join(often, "string", "left_semi").select("anchor", "piece", "low", F.col("low").alias("high")).distinct()
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -168,7 +169,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     alike = found.where("alike").select("doc_id", "mark", span(F.col("first"), F.col("last")))
     parts = found.where("NOT alike").join(runs, ["anchor", "piece"]).select(
         "doc_id", "mark", span(F.col("first") + F.col("low"), F.col("first") + F.col("high")))
-    return alike.unionByName(parts).groupBy("doc_id", "mark").agg(F.collect_list("span").alias("spans"))
+    return alike.unionByName(parts).groupBy("doc_id", "mark").agg(F.collect_set("span").alias("spans"))
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -68,6 +68,23 @@ def test_repeated_strings_are_removed(spark, monkeypatch, crowded):
     assert got == plain.repeated_strings(docs, 200)
 
 
+@pytest.mark.parametrize("crowded", [5000, 1])
+def test_repeated_rows_bring_no_more_spans(spark, monkeypatch, crowded):
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
+    r = random.Random(12)
+    prose = lambda n: " ".join("".join(r.choices("abcde", k=5)) for _ in range(n))
+    shared = prose(150)
+    first, second = f"{prose(50)} {shared} {prose(50)}", f"{prose(50)} {shared} {prose(50)}"
+
+    def spans(copies: int) -> dict[int, set]:
+        texts = spark.createDataFrame([(1, 1, first.encode())] * copies + [(2, 2, second.encode())] * 2, "doc_id long, mark long, text binary")
+        rows = substring_dedup.repeated_spans(texts, 200).collect()
+        assert all(len(row.spans) == len(set(row.spans)) for row in rows)
+        return {row.doc_id: set(row.spans) for row in rows}
+
+    assert spans(2) == spans(40)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     docs = plain.odd_documents()[:-1]
     copies = [(200 + n, " ".join(w for k, w in enumerate(plain.words(docs[67][1])) if k != 50 * n)) for n in range(12)]
