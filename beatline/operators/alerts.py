@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from beatline.functions.expressions import iso_timestamp
 from beatline.operators.events import decoded, lenient_event_districts, strict_valid_events
+from beatline.operators.joins import unbounded
 from beatline.operators.throttle import throttle
 from beatline.operators.windows import micros, time_slot, trailing_counts
+from beatline.session import shared_root
 
 # Defaults of the alert rule.
 WINDOW = timedelta(minutes=5)
@@ -96,9 +98,10 @@ def counted_messages(valid: DataFrame, window=WINDOW, threshold: int = THRESHOLD
     """Every alert over ``valid`` events with the messages that its count holds, one row for each.
 
     Alerts and messages are joined by district and window-long slots of time; a message can
-    belong to alerts of its own slot and of the next.
+    belong to alerts of its own slot and of the next.  The messages are validated once.
     """
-    events = valid.select("partition", "offset", "timestamp", "district", *carried)
+    shared_root(valid.sparkSession)
+    events = valid.select("partition", "offset", "timestamp", "district", *carried).checkpoint()
     breaches = threshold_breaches(district_trailing_counts(events, window), threshold)
     w = max(micros(window), 1)
     raised = throttle(breaches, key="district", time="event_time", cooldown=cooldown).select(
@@ -107,7 +110,7 @@ def counted_messages(valid: DataFrame, window=WINDOW, threshold: int = THRESHOLD
         time_slot(F.unix_micros("event_time"), w).alias("_slot"))
     t = F.unix_micros("timestamp")
     placed = events.select("*", t.alias("_t"), F.explode(F.array(time_slot(t, w), time_slot(t, w) + 1)).alias("_in"))
-    counted = placed.join(raised, (F.col("district") == F.col("_district")) & (F.col("_in") == F.col("_slot"))
+    counted = placed.join(unbounded(raised), (F.col("district") == F.col("_district")) & (F.col("_in") == F.col("_slot"))
                           & (F.col("_t") >= F.col("_at") - micros(window))
                           & (F.struct("_t", "partition", "offset") <= F.struct("_at", "_partition", "_offset")))
     return counted.select("district", "alert_time", "partition", "offset", *carried)

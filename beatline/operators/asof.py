@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions.expressions import parse_incident_time
 from beatline.operators.feed_sql import STRICT_ALERTS_SQL, STRICT_VALID_EVENTS_SQL
+from beatline.operators.joins import unbounded
 from beatline.operators.trends import PARSED_TIME_SQL
 from beatline.operators.windows import micros, time_slot
 
@@ -41,7 +42,7 @@ def last_record(rows: DataFrame, records: DataFrame, key: str, time: str, record
     carried = axis.groupBy("_key", "_slot").agg(F.max_by("_record", F.when(F.col("_record").isNotNull(), F.col("_t"))).alias("_last"))
     earlier = Window.partitionBy("_key").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = carried.select(F.col("_key").alias("_k"), F.col("_slot").alias("_s"), F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
-    return answered.join(carried, (F.col("_key") == F.col("_k")) & (F.col("_slot") == F.col("_s")), "left") \
+    return answered.join(unbounded(carried), (F.col("_key") == F.col("_k")) & (F.col("_slot") == F.col("_s")), "left") \
         .select("_row.*", F.coalesce("_within", "_before").alias("record"))
 
 
@@ -53,7 +54,7 @@ def alert_case_records(messages: DataFrame, incidents: DataFrame) -> DataFrame:
     """
     records = incidents.select("case_number", parse_incident_time(F.col("updated_on")).alias("updated_at"),
                                F.col("id").alias("incident_id"), "primary_type", "arrest")
-    wanted = records.join(messages.select("case_number").distinct(), "case_number", "left_semi")
+    wanted = records.join(unbounded(messages.select("case_number").distinct()), "case_number", "left_semi")
     return last_record(messages, wanted, "case_number", "alert_time", "updated_at").select(
         "district", "alert_time", "partition", "offset", "case_number",
         "record.updated_at", "record.incident_id", "record.primary_type", "record.arrest")

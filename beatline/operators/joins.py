@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 256
 
 
+def unbounded(table: DataFrame) -> DataFrame:
+    """``table`` for a join in which it is sorted, never sent whole to the driver and every executor.
+
+    Spark guesses sizes from compressed files.  Behind filters, groups and exploded arrays the
+    guess can be far too low, so a table that grows with the input must not be left to it.
+    """
+    return table.hint("merge")
+
+
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str,
                                  spread: int = NULL_KEY_SPREAD) -> DataFrame:
     """Left outer equi-join on ``key`` that keeps null keys from piling onto one reducer.

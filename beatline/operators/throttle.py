@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from beatline.operators.joins import unbounded
 from beatline.operators.windows import micros, time_slot
 from beatline.session import shared_root
 
@@ -100,7 +101,7 @@ def throttle(breaches: DataFrame, key: str = "district", time: str = "event_time
     before = effects.groupBy(key).applyInPandas(entries, longs("_block", "_before")).withColumnRenamed(key, "_key") \
         .withColumnRenamed("_block", "_number")
     fired = first.select(key, "_t", "_block").join(
-        before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_number"))) \
+        unbounded(before), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_number"))) \
         .select(key, "_t", "_block", "_before").groupBy(key, "_block").applyInPandas(alerts, longs("_t")) \
         .select(F.col(key).alias("_key"), F.col("_t").alias("_at"))
-    return first.join(fired, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_t") == F.col("_at")), "left_semi").select("_row.*")
+    return first.join(unbounded(fired), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_t") == F.col("_at")), "left_semi").select("_row.*")

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from beatline.operators import alerts, throttle, windows
+from beatline.operators import alerts, asof, throttle, windows
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 SCHEMA = "partition int, offset long, district string, timestamp timestamp"
@@ -174,3 +174,16 @@ def test_alert_payloads_are_the_counted_messages(spark):
     assert counts.exceptAll(raised).isEmpty() and raised.exceptAll(counts).isEmpty() and not raised.isEmpty()
     assert found.join(feed, ["partition", "offset", "value"]).where(
         "timestamp BETWEEN alert_time - INTERVAL 5 MINUTES AND alert_time").count() == found.count()
+
+
+def executed_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alert_case_records_send_no_table_whole_to_the_driver(spark):
+    messages = spark.createDataFrame([("1", T0, 0, 1, "A1")], "district string, alert_time timestamp, partition int, offset long, case_number string")
+    incidents = spark.createDataFrame([("A1", "12/30/2023 10:00:00 AM", 7, "THEFT", True)],
+                                      "case_number string, updated_on string, id long, primary_type string, arrest boolean")
+    found = asof.alert_case_records(messages, incidents)
+    assert "Broadcast" not in executed_plan(found)
+    assert found.first()["incident_id"] == 7
