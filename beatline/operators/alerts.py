@@ -119,7 +119,7 @@ def counted_messages(valid: DataFrame, window=WINDOW, threshold: int = THRESHOLD
 def alert_payloads(feed: DataFrame, window=WINDOW, threshold: int = THRESHOLD, cooldown=COOLDOWN) -> DataFrame:
     """Every strict alert with the full messages behind it.  The texts are joined last, by message."""
     return counted_messages(strict_valid_events(feed), window, threshold, cooldown) \
-        .join(feed.select("partition", "offset", "value"), ["partition", "offset"]) \
+        .join(unbounded(feed.select("partition", "offset", "value")), ["partition", "offset"]) \
         .select("district", "alert_time", "partition", "offset", "value")
 
 

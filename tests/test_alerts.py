@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from beatline.operators import alerts, asof, throttle, windows
 
+from .test_stream import message
+
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 SCHEMA = "partition int, offset long, district string, timestamp timestamp"
 
@@ -180,6 +182,12 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_alert_payloads_send_no_table_whole_to_the_driver(spark):
+    """Also tables that look small are sorted: their size is a guess that real feeds exceed."""
+    feed = spark.createDataFrame([(0, n, T0, message("1")) for n in range(4)], "partition int, offset long, timestamp timestamp, value string")
+    assert "Broadcast" not in executed_plan(alerts.alert_payloads(feed, threshold=2))
+
+
 def test_alert_case_records_send_no_table_whole_to_the_driver(spark):
     messages = spark.createDataFrame([("1", T0, 0, 1, "A1")], "district string, alert_time timestamp, partition int, offset long, case_number string")
     incidents = spark.createDataFrame([("A1", "12/30/2023 10:00:00 AM", 7, "THEFT", True)],
