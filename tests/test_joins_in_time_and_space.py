@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 
 from beatline.operators import asof, bursts, density, lateness, near_repeats, nearest
@@ -186,3 +187,17 @@ def test_near_repeats_match_counted_pairs_and_shuffles(spark):
             reached += sum(abs(days[a] - days[b]) <= 14 for a, b in close) >= both
         assert found.p_value == pytest.approx(reached / 400, abs=0.1)
     assert got["A"].p_value < 0.01
+
+
+def test_neighbours_are_counted_without_meeting_each_pair():
+    r = np.random.default_rng(1)
+    x, y, n, asked = np.round(r.normal(0, 900, 3000)), np.round(r.normal(0, 900, 3000)), r.integers(1, 4, 3000), r.random(3000) < 0.7
+    near = (x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 <= 1000.0 ** 2
+    assert near_repeats.weights_within(x, y, n, asked, 1000.0).tolist() == np.where(asked, near @ n, 0).tolist()
+
+
+def test_near_repeats_send_no_crimes_whole_to_the_driver(spark):
+    crimes = spark.createDataFrame([(1, "A", 0.0, 0.0, 5), (2, "A", 1.0, 0.0, 6)], "id long, kind string, x double, y double, t long")
+    found = near_repeats.near_in_both(crimes, 1000.0, 10)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.first()["near_pairs"] == 1
