@@ -112,22 +112,19 @@ def column_audit(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def with_line_numbers(df: DataFrame, name: str = "line") -> DataFrame:
-    """Number the rows of a freshly scanned file 1, 2, ... in read order.
+    """Number the rows of a freshly scanned export 1, 2, ... in file order.
 
-    ``monotonically_increasing_id`` holds the input partition in its upper bits
-    and the position inside the partition in its lower 33 bits.  A per-partition
-    row count (one row per input split) gives each split's starting line, so no
-    step ever sees more than one split.  Must be applied directly to a scan of one
-    file: splits of several files have no order of their own.
+    An export of several files counts on from file to file, in the order of their names.
+    ``monotonically_increasing_id`` rises by one from row to row of a split.  A row count per
+    split gives its starting line, so no step ever sees more than one split.  Must be applied
+    directly to a scan.
     """
-    if len(df.inputFiles()) > 1:
-        raise ValueError("line numbers need an export of one file")
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("_split", F.shiftright(F.col("_mid"), 33)) \
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    sizes = tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.withColumn("_start", F.sum("_n").over(
-        Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))).select(
-        "_split", F.coalesce("_start", F.lit(0)).alias("_start"))
-    return tagged.join(starts, "_split").withColumn(name, F.col("_start") + F.col("_pos") + 1) \
-        .drop("_mid", "_split", "_pos", "_start")
+    row = F.monotonically_increasing_id()
+    several = len(df.inputFiles()) > 1
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start") if several else F.shiftright(row, 33)
+    tagged = df.select("*", row.alias("_row"), split.alias("_split"))
+    sizes = tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    starts = sizes.select("_split", "_first", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+    return tagged.join(starts, "_split").withColumn(name, F.col("_start") + F.col("_row") - F.col("_first") + 1) \
+        .drop("_row", "_split", "_first", "_start")

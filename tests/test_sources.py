@@ -122,3 +122,10 @@ def test_exports_bind_by_name(spark, scratch):
     assert [(r.district, r.district_name, r.x_coordinate, r.fax) for r in rows.collect()] == [("7", "Old, Town", 1.5, None), (None, "", None, None)]
     audit = {r.column_name: tuple(r)[2:] for r in csv_exports.column_audit({"stations": rows}).collect()}
     assert audit["district_name"] == ("string", 2, 2, 2) and audit["x_coordinate"] == ("double", 2, 1, 1) and audit["fax"] == ("string", 2, 0, 0)
+
+
+def test_lines_count_on_from_file_to_file(spark, scratch):
+    spark.range(50, numPartitions=1).repartitionByRange(4, "id").sortWithinPartitions("id").write.option("header", "true").csv(f"{scratch}/export")
+    export = csv_exports.read_export_by_header(spark, f"{scratch}/export")
+    assert len(export.inputFiles()) == 4
+    assert {row["line"]: row["id"] for row in csv_exports.with_line_numbers(export).collect()} == {n + 1: str(n) for n in range(50)}
