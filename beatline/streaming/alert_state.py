@@ -65,8 +65,9 @@ def make_alert_step(window_us: int, threshold: int, cooldown_us: int, severity:
         if state.exists:
             *stored, last_alert = state.get
             pend_t, pend_n, recent_t, recent_n = map(_as_array, stored)
-        for pdf in batches:
-            times = pdf["_t"].to_numpy(dtype="int64")
+        # Taken together: pending times are sorted once, not with every batch of rows.
+        if arrived := [pdf["_t"].to_numpy(dtype="int64") for pdf in batches]:
+            times = np.concatenate(arrived)
             pend_t, pend_n = _counted(np.concatenate([pend_t, times]), np.concatenate([pend_n, np.ones_like(times)]))
         t, n = pend_t, pend_n
 
