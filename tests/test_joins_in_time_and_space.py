@@ -158,6 +158,16 @@ def test_density_hotspots_match_a_plain_version(spark, seed, size):
     assert {(row.x_coordinate, row.y_coordinate): (row.is_core, row.hotspot_id) for row in got} == want
 
 
+def test_density_hotspots_quarter_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(density, "MEASURED", 400)  # cells this crowded are never measured whole
+    monkeypatch.setattr(density, "COMPARED", 4)
+    r = random.Random(3)
+    rows = [(n, r.choice([0, 900, 2400]) + r.gauss(0, 330), r.gauss(-50, 330)) for n in range(400)]
+    got = density.density_hotspots(spark.createDataFrame(rows, "id long, x_coordinate double, y_coordinate double"), share=0.2).collect()
+    want = {row[:2]: row[2:] for row in plain_hotspots([row[1:] for row in rows], 660.0, 80)}
+    assert {(row.x_coordinate, row.y_coordinate): (row.is_core, row.hotspot_id) for row in got} == want
+
+
 def test_near_repeats_match_counted_pairs_and_shuffles(spark):
     r, rows = random.Random(8), []
     for n in range(160):
