@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatline.operators.joins import unbounded
 from beatline.session import new_run_dir, shared_root
 
 DETAILS = ["last", "first", "block", "gender", "race", "birth_date", "height", "weight", "victim_minor"]
@@ -72,11 +73,15 @@ def agreement(a: Column, b: Column) -> Column:
 
 
 def compared(entries: DataFrame, key: Column) -> DataFrame:
-    """``a``, ``b`` and ``levels`` for every two entries that share a value of ``key``, each pair once."""
+    """``a``, ``b`` and ``levels`` for every two entries with the same ``key``, once for each key they share."""
     filed = entries.select("entry_id", "d", key.alias("key"))
     left, right = (filed.select("key", F.col("entry_id").alias(side), F.col("d").alias(f"d{side}")) for side in "ab")
-    return left.join(right, "key").where("a < b").select("a", "b", agreement(F.col("da"), F.col("db")).alias("levels")) \
-        .dropDuplicates(["a", "b"])
+    return left.join(unbounded(right), "key").where("a < b").select("a", "b", agreement(F.col("da"), F.col("db")).alias("levels"))
+
+
+def candidates(entries: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``levels`` for every two entries that share a search key, each pair once."""
+    return compared(entries, F.explode(search_keys(F.col("d")))).distinct()
 
 
 def pattern_counts(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +160,7 @@ def link_registry(registry: DataFrame, least: float = LEAST_PROBABILITY) -> Data
     shared_root(registry.sparkSession)
     entries = described(registry).checkpoint()
     n = entries.count()
-    pairs = compared(entries, F.explode(search_keys(F.col("d")))).checkpoint()
+    pairs = candidates(entries).checkpoint()
     at_random = compared(entries, F.pmod(F.xxhash64("entry_id"), F.lit(max(n // RANDOM_GROUP, 1))))
     different = level_shares(*pattern_counts(at_random), np.full(3, 0.5))
     patterns, counts = pattern_counts(pairs)

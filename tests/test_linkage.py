@@ -91,6 +91,16 @@ def test_agreement_of_all_pairs(spark):
         assert levels == plain_levels(details[a], details[b])
 
 
+def test_compared_entries_are_not_sent_whole_to_the_driver(spark):
+    r = random.Random(8)
+    people = [invented_person(r) for _ in range(5)]
+    entries = linkage.described(frame(spark, people + [rewritten(p, 0, r) for p in people])).checkpoint()
+    found = linkage.compared(entries, F.explode(linkage.search_keys(F.col("d"))))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    pairs = linkage.candidates(entries).select("a", "b").collect()
+    assert found.count() > len(pairs) == len(set(pairs)) == 5      # they share several keys
+
+
 def test_rewritten_entries_find_their_person(spark):
     r = random.Random(6)
     people = [invented_person(r) for _ in range(400)]
